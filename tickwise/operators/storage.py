@@ -54,8 +54,8 @@ def with_day(df: DataFrame, time_col: str, day_col: str = "dt") -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, path: str, time_col: str, day_col: str = "dt",
-                      cluster: tuple[str, ...] = ("symbol",), mode: str = "overwrite",
-                      compression: str = "zstd") -> None:
+                      cluster: tuple[str, ...] = ("symbol",), order: tuple[str, ...] | None = None,
+                      mode: str = "overwrite", compression: str = "zstd") -> None:
     """Write ``df`` as Parquet partitioned by day, rows clustered by symbol and time.
 
     Rows are range-partitioned on (day, symbol, time) so each task writes few
@@ -66,8 +66,9 @@ def write_partitioned(df: DataFrame, path: str, time_col: str, day_col: str = "d
     spark = df.sparkSession
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     dated = with_day(df, time_col, day_col) if day_col not in df.columns else df
-    (dated.repartitionByRange(day_col, *cluster, time_col)
-     .sortWithinPartitions(day_col, *cluster, time_col)
+    order = order or (time_col,)
+    (dated.repartitionByRange(day_col, *cluster, *order)
+     .sortWithinPartitions(day_col, *cluster, *order)
      .write.mode(mode).option("compression", compression)
      .partitionBy(day_col).parquet(path))
 

@@ -113,15 +113,6 @@ RESOLUTION_ROLLUP_SQL = """SELECT symbol, time_bucket(INTERVAL 15 MINUTE, window
   avg(avg_price) AS avg_price, max(max_price) AS max_price, min(min_price) AS min_price,
   sum(total_volume) AS total_volume FROM stock_aggregates GROUP BY 1, 2"""
 
-STORED_BAR_DEDUP_SQL = """SELECT * FROM stock_aggregates
-QUALIFY row_number() OVER (PARTITION BY symbol, window_start
-                           ORDER BY created_at DESC NULLS LAST, id DESC) = 1"""
-
-STORED_ALERT_DEDUP_SQL = """SELECT * FROM breakout_alerts
-QUALIFY row_number() OVER (PARTITION BY symbol, "timestamp"
-                           ORDER BY created_at DESC NULLS LAST, id DESC) = 1"""
-
-
 def bars(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, base, "stock_aggregates")
