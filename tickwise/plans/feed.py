@@ -9,7 +9,7 @@ from tickwise.operators import bars as B
 from tickwise.operators import decode as D
 from tickwise.operators import feed as FD
 from tickwise.plans.ticks import TICKS_CTE
-from tickwise.session import read_table, use_utc
+from tickwise.session import read_table, use_utc, work_path
 
 FEED_CTE = """
 frames AS (SELECT DISTINCT ON (frame_id) frame_id, received_at, value FROM feed_frames),
@@ -143,3 +143,21 @@ rejects AS (
 )
 SELECT source, reason, date_trunc('hour', seen) AS hour, count(*) AS rejects
 FROM rejects GROUP BY 1, 2, 3"""
+
+
+def feed_to_tick_messages(spark: SparkSession, base: str, partitions: int = 12) -> DataFrame:
+    """Feed frames to tick messages keyed by symbol, with unusable frames and events quarantined.
+
+    Frames are read with a declared schema. Messages are published as an
+    offline topic of ``partitions`` key-hashed partitions; rejects go to a
+    quarantine table. Returns the published messages.
+    """
+    from tickwise.sources.streams import FEED_FRAME_SCHEMA
+
+    use_utc(spark)
+    root = work_path(spark, "feed_to_tick_messages")
+    raw = spark.read.schema(FEED_FRAME_SCHEMA).parquet(f"{base.rstrip('/')}/feed_frames.parquet")
+    FD.feed_rejects(raw).write.mode("overwrite").parquet(f"{root}/quarantine")
+    FD.publish_keyed(FD.encode_messages(FD.normalize(raw)), f"{root}/tick_messages", partitions)
+    return spark.read.parquet(f"{root}/tick_messages").select(
+        "frame_id", "pos", "key", "symbol", "price", "volume", "timestamp", "value")
