@@ -26,7 +26,11 @@ def _checked(messages: DataFrame) -> DataFrame:
     """Parse each value once and add ``_v`` (the JSON) and ``reason`` (null when usable)."""
     text = F.col("value").cast("string")
     parsed = F.when(F.is_valid_utf8(text) & text.rlike(r"^\s*\{"), F.try_parse_json(text))
-    df = messages.withColumn("_v", parsed)
+    # The parse sits in a generator so that filters on the checks stop above it;
+    # pushed below a projection they would inline, and repeat, the parse.
+    cols = [c for c in messages.columns]
+    df = messages.select(F.inline(F.array(F.struct(*[F.col(c) for c in cols],
+                                                   parsed.alias("_v")))))
     v = F.col("_v")
     time_ms = F.try_variant_get(v, "$.timestamp", "bigint")
     reason = (

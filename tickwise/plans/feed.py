@@ -9,7 +9,7 @@ from tickwise.operators import bars as B
 from tickwise.operators import decode as D
 from tickwise.operators import feed as FD
 from tickwise.plans.ticks import TICKS_CTE
-from tickwise.session import read_table, use_utc, work_path
+from tickwise.session import read_table, spread, use_utc, work_path
 
 FEED_CTE = """
 frames AS (SELECT DISTINCT ON (frame_id) frame_id, received_at, value FROM feed_frames),
@@ -87,7 +87,7 @@ FROM spread GROUP BY symbol, window_start"""
 
 def frames(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, base, "feed_frames")
+    return spread(read_table(spark, base, "feed_frames"))
 
 
 def feed_explode(spark: SparkSession, base: str) -> DataFrame:
@@ -128,7 +128,7 @@ def reject_summary(spark: SparkSession, base: str) -> DataFrame:
     """Rejected feed frames, feed events and tick messages per source, reason and hour."""
     feed = FD.feed_rejects(frames(spark, base)).select(
         F.lit("feed").alias("source"), "reason", F.col("received_at").alias("_at"))
-    tick = D.tick_rejects(read_table(spark, base, "tick_messages"), keep=("timestamp",)).select(
+    tick = D.tick_rejects(spread(read_table(spark, base, "tick_messages")), keep=("timestamp",)).select(
         F.lit("tick").alias("source"), "reason", F.col("timestamp").alias("_at"))
     return (feed.unionByName(tick)
             .groupBy("source", "reason", F.date_trunc("hour", "_at").alias("hour"))

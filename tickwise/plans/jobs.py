@@ -14,7 +14,7 @@ from tickwise.operators import storage as ST
 from tickwise.operators.serving import dedup_latest_insert
 from tickwise.plans.ticks import SLIDING_BARS_SQL
 from tickwise.sources import files
-from tickwise.session import read_table, use_utc, work_path
+from tickwise.session import read_table, spread, use_utc, work_path
 
 BAR_TABLE_COLUMNS = ("id", "symbol", "window_start", "window_end", "avg_price", "max_price",
                      "min_price", "total_volume", "trade_count", "ma_5min", "created_at")
@@ -83,7 +83,7 @@ def bars_partitioned_write(spark: SparkSession, base: str) -> DataFrame:
 def table_contract(spark: SparkSession, base: str) -> DataFrame:
     """Check tick bars against the stored table's contract; write valid rows and rejects apart."""
     use_utc(spark)
-    bars = B.sliding_bars(D.decode_ticks(read_table(spark, base, "tick_messages")))
+    bars = B.sliding_bars(D.decode_ticks(spread(read_table(spark, base, "tick_messages"))))
     checked = ST.contract_status(bars).persist()
     out = work_path(spark, "table_contract")
     ST.write_partitioned(checked.filter(F.col("status") == "valid").drop("status"),
@@ -103,7 +103,7 @@ def bars_idempotent_append(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     table = work_path(spark, "stock_aggregates")
     ST.write_partitioned(_bars(spark, base), table, "window_start")
-    new = B.sliding_bars(D.decode_ticks(read_table(spark, base, "tick_messages")))
+    new = B.sliding_bars(D.decode_ticks(spread(read_table(spark, base, "tick_messages"))))
     appended = append_missing(spark, new, table)
     again = append_missing(spark, new, table)
     if again:
@@ -135,7 +135,7 @@ def tick_archive_backfill(spark: SparkSession, base: str, out: str | None = None
     """
     use_utc(spark)
     out = out or work_path(spark, "backfill")
-    ticks, rejects = D.split_ticks(read_table(spark, base, "tick_messages"))
+    ticks, rejects = D.split_ticks(spread(read_table(spark, base, "tick_messages")))
     ticks = ticks.persist()
     rejects.write.mode("overwrite").parquet(f"{out}/quarantine")
     ST.write_partitioned(B.sliding_bars(ticks), f"{out}/stock_aggregates", "window_start")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.operators.logs import structure_logs
 from tickwise.operators.storage import write_partitioned
-from tickwise.session import read_table, use_utc, work_path
+from tickwise.session import read_table, spread, use_utc, work_path
 
 LOG_STRUCTURING_SQL = r"""WITH m AS (
   SELECT path, line_no, value,
@@ -36,7 +36,7 @@ FROM t"""
 def log_structuring(spark: SparkSession, base: str) -> DataFrame:
     """Structure every log line and store the result partitioned by day; returns the stored rows."""
     use_utc(spark)
-    rows = structure_logs(read_table(spark, base, "log_lines"))
+    rows = structure_logs(spread(read_table(spark, base, "log_lines")))
     out = work_path(spark, "log_structuring")
     write_partitioned(rows, out, "timestamp", cluster=("path",), order=("line_no",))
     return spark.read.parquet(out).select("path", "line_no", "type", "timestamp", "level",

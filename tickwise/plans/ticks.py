@@ -10,7 +10,7 @@ from tickwise.operators import bars as B
 from tickwise.operators import decode as D
 from tickwise.operators import signals as S
 from tickwise.operators.ordering import latest_per_key
-from tickwise.session import read_table, use_utc
+from tickwise.session import read_table, spread, use_utc
 
 # Ticks for DuckDB: the same strict typing of the tick topic, as a reusable CTE.
 TICKS_CTE = """
@@ -121,7 +121,7 @@ WHERE (prev_price <= prev_ma AND avg_price > ma_5min) OR (prev_price >= prev_ma
 def ticks(spark: SparkSession, base: str) -> DataFrame:
     """Decoded ticks of the stored tick topic."""
     use_utc(spark)
-    return D.decode_ticks(read_table(spark, base, "tick_messages"))
+    return D.decode_ticks(spread(read_table(spark, base, "tick_messages")))
 
 
 def tick_decode(spark: SparkSession, base: str) -> DataFrame:
@@ -132,7 +132,7 @@ def tick_decode(spark: SparkSession, base: str) -> DataFrame:
 def tick_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Tick messages that cannot be decoded, with the first failing check."""
     use_utc(spark)
-    return D.tick_rejects(read_table(spark, base, "tick_messages"))
+    return D.tick_rejects(spread(read_table(spark, base, "tick_messages")))
 
 
 def sliding_bars(spark: SparkSession, base: str) -> DataFrame:

@@ -40,3 +40,16 @@ def shared_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, job: str) -> str:
     """A new, unique output folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/work/{job}/{uuid.uuid4().hex}"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when it has fewer partitions than slots.
+
+    A small input in one or two large files would otherwise parse on one or
+    two cores. Large inputs already have many splits and pass unchanged, so
+    no shuffle is added at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
