@@ -35,13 +35,32 @@ def stage_slices(df: DataFrame, folder: str, time_col: str = "timestamp", slice_
     (sliced.repartition(SLICE_COL).write.mode("overwrite").partitionBy(SLICE_COL)
      .parquet(folder))
     if spacers:
-        names = [r[0] for r in sliced.select(SLICE_COL).distinct().collect()]
-        empty = df.limit(0).coalesce(1)
-        for name in names:
-            empty.write.mode("overwrite").parquet(f"{folder}/{SLICE_COL}={name}~")
+        add_spacers(df, folder)
     return order_files(df.sparkSession, folder)
 
 
+def add_spacers(df: DataFrame, folder: str) -> None:
+    """Put one empty Parquet file (``df``'s schema) after every slice folder of ``folder``.
+
+    The empty file is written once and copied, so spacing costs no Spark job per slice.
+    """
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(conf)
+    template = f"{folder}_empty"
+    df.limit(0).coalesce(1).write.mode("overwrite").parquet(template)
+    tpath = jvm.org.apache.hadoop.fs.Path(template)
+    empty = [s.getPath() for s in fs.listStatus(tpath) if s.getPath().getName().endswith(".parquet")][0]
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{SLICE_COL}="):
+            target = jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}~/{empty.getName()}")
+            jvm.org.apache.hadoop.fs.FileUtil.copy(fs, empty, fs, target, False, conf)
+    fs.delete(tpath, True)
+
+
 def order_files(spark, folder: str) -> int:
     """Give the data files under ``folder`` increasing modification times in name order."""
     jvm = spark.sparkContext._jvm

@@ -9,6 +9,7 @@ watermark; restarting from it resumes where the query stopped.
 from __future__ import annotations
 
 import logging
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -31,6 +32,26 @@ class StreamSettings:
     breakout_size: str = "1 minute"
     watermark: str = "1 minute"
     trigger: dict = field(default_factory=lambda: {"processingTime": "10 seconds"})
+    state_partitions: int | None = None
+
+
+@contextmanager
+def state_partitions(spark, n: int | None = None):
+    """Start queries inside this block to give their state ``n`` partitions.
+
+    A streaming query fixes its state partition count when it first starts
+    and keeps it in the checkpoint, so it should be chosen for the stream,
+    not inherited from a batch setting: every micro-batch runs one task per
+    state partition. The default is one per task slot of the cluster.
+    """
+    n = n or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield n
+    finally:
+        spark.conf.set(key, old)
 
 
 def decode_stream(messages: DataFrame, settings: StreamSettings) -> tuple[DataFrame, DataFrame]:
@@ -50,12 +71,14 @@ def breakout_stream(ticks: DataFrame, settings: StreamSettings) -> DataFrame:
 
 
 def start_batches(stream: DataFrame, sink: str, checkpoint: str, name: str, trigger: dict,
-                  mode: str = "append", on_written=None) -> StreamingQuery:
+                  mode: str = "append", on_written=None, preview_rows: int = 0,
+                  partitions: int | None = None) -> StreamingQuery:
     """Start ``stream`` into a replay-safe batch sink (see :func:`batch_writer`)."""
-    return (stream.writeStream.queryName(name).outputMode(mode)
-            .foreachBatch(batch_writer(sink, on_written=on_written))
-            .option("checkpointLocation", checkpoint)
-            .trigger(**trigger).start())
+    writer = (stream.writeStream.queryName(name).outputMode(mode)
+              .foreachBatch(batch_writer(sink, on_written=on_written, preview_rows=preview_rows))
+              .option("checkpointLocation", checkpoint).trigger(**trigger))
+    with state_partitions(stream.sparkSession, partitions):
+        return writer.start()
 
 
 def start_files(stream: DataFrame, path: str, checkpoint: str, name: str, trigger: dict,
@@ -65,15 +88,18 @@ def start_files(stream: DataFrame, path: str, checkpoint: str, name: str, trigge
               .option("path", path).option("checkpointLocation", checkpoint))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return writer.trigger(**trigger).start()
+    with state_partitions(stream.sparkSession):
+        return writer.trigger(**trigger).start()
 
 
 def start_console(stream: DataFrame, checkpoint: str, name: str, trigger: dict,
                   mode: str = "append", rows: int = 20) -> StreamingQuery:
     """Show each micro-batch's rows on the console, untruncated."""
-    return (stream.writeStream.queryName(name).format("console").outputMode(mode)
-            .option("truncate", "false").option("numRows", str(rows))
-            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+    writer = (stream.writeStream.queryName(name).format("console").outputMode(mode)
+              .option("truncate", "false").option("numRows", str(rows))
+              .option("checkpointLocation", checkpoint).trigger(**trigger))
+    with state_partitions(stream.sparkSession):
+        return writer.start()
 
 
 def run_together(spark, queries: list[StreamingQuery]) -> None:
