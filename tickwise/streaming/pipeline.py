@@ -82,23 +82,25 @@ def start_batches(stream: DataFrame, sink: str, checkpoint: str, name: str, trig
 
 
 def start_files(stream: DataFrame, path: str, checkpoint: str, name: str, trigger: dict,
-                partition_by: tuple[str, ...] = ()) -> StreamingQuery:
+                partition_by: tuple[str, ...] = (), partitions: int | None = None
+                ) -> StreamingQuery:
     """Start an append-only stream into the Parquet file sink (exactly once through its log)."""
     writer = (stream.writeStream.queryName(name).format("parquet").outputMode("append")
               .option("path", path).option("checkpointLocation", checkpoint))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    with state_partitions(stream.sparkSession):
+    with state_partitions(stream.sparkSession, partitions):
         return writer.trigger(**trigger).start()
 
 
 def start_console(stream: DataFrame, checkpoint: str, name: str, trigger: dict,
-                  mode: str = "append", rows: int = 20) -> StreamingQuery:
+                  mode: str = "append", rows: int = 20, partitions: int | None = None
+                  ) -> StreamingQuery:
     """Show each micro-batch's rows on the console, untruncated."""
     writer = (stream.writeStream.queryName(name).format("console").outputMode(mode)
               .option("truncate", "false").option("numRows", str(rows))
               .option("checkpointLocation", checkpoint).trigger(**trigger))
-    with state_partitions(stream.sparkSession):
+    with state_partitions(stream.sparkSession, partitions):
         return writer.start()
 
 
