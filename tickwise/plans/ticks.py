@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.functions.columns import direction
 from tickwise.operators import bars as B
 from tickwise.operators import decode as D
 from tickwise.operators import signals as S
