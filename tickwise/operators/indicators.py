@@ -49,12 +49,17 @@ def _carry(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def ema(df: DataFrame, value: str, alpha: float, out: str, time_col: str = "window_start",
-        key: str = "symbol") -> DataFrame:
+        key: str = "symbol", materialize: bool = False) -> DataFrame:
     """Add ``out``, the adjusted exponential moving average of ``value`` per ``key``.
 
-    ``df`` must hold at most one row per key and minute of ``time_col``.
+    ``df`` must hold at most one row per key and minute of ``time_col``. The
+    input feeds two branches (running sums and hour summaries); with
+    ``materialize`` it is first checkpointed to the session's checkpoint
+    folder, so chained averages do not recompute their inputs per branch.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    if materialize:
+        df = df.checkpoint()
     d = 1.0 - alpha
     minute = (F.unix_timestamp(time_col) / 60).cast("bigint")
     bucket = F.floor(minute / BUCKET_MINUTES)
@@ -92,7 +97,8 @@ def rsi(bars: DataFrame, periods: int = 14, price: str = "avg_price") -> DataFra
     change = (change.withColumn("_gain", F.greatest(F.col("_chg"), F.lit(0.0)))
               .withColumn("_loss", F.greatest(-F.col("_chg"), F.lit(0.0))))
     alpha = 1.0 / periods
-    out = ema(ema(change, "_gain", alpha, "avg_gain"), "_loss", alpha, "avg_loss")
+    out = ema(ema(change, "_gain", alpha, "avg_gain", materialize=True), "_loss", alpha,
+              "avg_loss", materialize=True)
     value = (F.when(F.col("avg_loss") > 0,
                     100 - 100 / (1 + F.col("avg_gain") / F.col("avg_loss")))
              .when(F.col("avg_gain") > 0, F.lit(100.0)))
@@ -103,10 +109,10 @@ def rsi(bars: DataFrame, periods: int = 14, price: str = "avg_price") -> DataFra
 def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9,
          price: str = "avg_price") -> DataFrame:
     """MACD line (fast EMA minus slow EMA), its signal line (EMA of the MACD) and histogram."""
-    a = ema(bars, price, 2.0 / (fast + 1), "ema_fast")
-    a = ema(a, price, 2.0 / (slow + 1), "ema_slow")
+    a = ema(bars, price, 2.0 / (fast + 1), "ema_fast", materialize=True)
+    a = ema(a, price, 2.0 / (slow + 1), "ema_slow", materialize=True)
     a = a.withColumn("macd", F.col("ema_fast") - F.col("ema_slow"))
-    a = ema(a, "macd", 2.0 / (signal + 1), "signal")
+    a = ema(a, "macd", 2.0 / (signal + 1), "signal", materialize=True)
     return a.select("symbol", "window_start", F.col(price).alias("price"), "ema_fast", "ema_slow",
                     "macd", "signal", (F.col("macd") - F.col("signal")).alias("histogram"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.columns import direction
-from tickwise.operators.ordering import latest_per_key
+from tickwise.operators.ordering import latest_by_time, latest_per_key
 
 
 def ts(text: str) -> Column:
@@ -35,7 +35,7 @@ def lookback(df: DataFrame, time_col: str, hours: int, as_of: str) -> DataFrame:
 
 def latest_bars(bars: DataFrame) -> DataFrame:
     """The newest stored bar of each symbol; repeats of a window resolve to the greatest id."""
-    return latest_per_key(bars, "symbol", ["window_start", "id"])
+    return latest_by_time(bars, "symbol", "window_start", ["id"])
 
 
 def latest_snapshot(bars: DataFrame) -> DataFrame:

@@ -23,15 +23,53 @@ def minute_summary(ticks: DataFrame, size: str = "1 minute", time_col: str = "ti
     "Last" is the greatest ``order`` tuple (event time, then partition and
     offset), so ticks in the same second are ordered by their position in the
     topic rather than by arrival in a task.
+
+    In batch the ordering is split so both steps are hash aggregates: first
+    per (symbol, minute, time, partition) the price at the greatest offset,
+    then per (symbol, minute) the entry with the greatest (time, partition)
+    packed into one long. A struct ordering key would force a sort-based
+    aggregate over every tick. Streams keep the single-step form.
     """
     units = F.sum(price_units(F.col("price"), scale))
     count = F.count("price")
-    return (ticks.groupBy("symbol", F.window(time_col, size).alias("window"))
-            .agg(F.max_by("price", F.struct(*order)).alias("current_price"),
-                 exact_mean(units, count, scale).alias("window_avg"),
-                 count.alias("tick_count"))
-            .select("symbol", F.col("window.start").alias("timestamp"),
-                    "current_price", "window_avg", "tick_count"))
+    window = F.window(time_col, size)
+    window_micros = _interval_micros(size)
+    split = (not ticks.isStreaming and tuple(order) == (time_col, "partition", "offset")
+             and window_micros is not None and window_micros < 2 ** 30)
+    if not split:
+        summary = (ticks.groupBy("symbol", window.alias("window"))
+                   .agg(F.max_by("price", F.struct(*order)).alias("current_price"),
+                        exact_mean(units, count, scale).alias("window_avg"),
+                        count.alias("tick_count")))
+    else:
+        per_slot = (ticks.groupBy("symbol", window.alias("window"), F.col(time_col).alias("_t"),
+                                  "partition")
+                    .agg(F.max_by("price", "offset").alias("_last"), units.alias("_u"),
+                         count.alias("_n")))
+        # time within the window in microseconds (< 2^30), then the partition shifted
+        # to be non-negative (< 2^32): a unique, order-preserving long per slot
+        since = F.unix_micros("_t") - F.unix_micros(F.col("window.start"))
+        slot = since * F.lit(2 ** 32) + (F.col("partition").cast("long") + F.lit(2 ** 31))
+        summary = (per_slot.groupBy("symbol", "window")
+                   .agg(F.max_by("_last", slot).alias("current_price"),
+                        exact_mean(F.sum("_u"), F.sum("_n"), scale).alias("window_avg"),
+                        F.sum("_n").alias("tick_count")))
+    return summary.select("symbol", F.col("window.start").alias("timestamp"),
+                          "current_price", "window_avg", "tick_count")
+
+
+# Microseconds per unit of a fixed interval such as "1 minute" or "30 seconds".
+_UNIT_MICROS = {"microsecond": 1, "millisecond": 1_000, "second": 1_000_000,
+                "minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000}
+
+
+def _interval_micros(size: str) -> int | None:
+    """Microseconds of an interval written "<n> <unit>"; None for anything else."""
+    parts = size.strip().lower().split()
+    if len(parts) != 2 or not parts[0].isdigit():
+        return None
+    unit = parts[1].rstrip("s")
+    return int(parts[0]) * _UNIT_MICROS[unit] if unit in _UNIT_MICROS else None
 
 
 def breakouts(summary: DataFrame) -> DataFrame:

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.operators import indicators as I
 from tickwise.operators.serving import dedup_latest_insert
-from tickwise.session import read_table, use_utc
+from tickwise.session import read_table, shared_dir, use_utc
 
 
 def clean_bars(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
+    shared_dir(spark)
     bars = read_table(spark, base, "stock_aggregates")
     return dedup_latest_insert(bars, ["symbol", "window_start"]).select(
         "id", "symbol", "window_start", "avg_price")

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tickwise.operators import bars as B
 from tickwise.operators import decode as D
 from tickwise.operators import signals as S
-from tickwise.operators.ordering import latest_per_key
-from tickwise.session import read_table, spread, use_utc
+from tickwise.session import read_table, shared_dir, spread, use_utc
 
 # Ticks for DuckDB: the same strict typing of the tick topic, as a reusable CTE.
 TICKS_CTE = """
@@ -166,10 +165,25 @@ def breakout_detection(spark: SparkSession, base: str) -> DataFrame:
 
 
 def latest_tick_prices(spark: SparkSession, base: str) -> DataFrame:
-    """Latest tick per symbol by event time, then partition and offset."""
-    t = ticks(spark, base).select("symbol", "timestamp", "price", "volume", "partition", "offset")
-    return (latest_per_key(t, "symbol", ["timestamp", "partition", "offset"])
-            .select("symbol", "timestamp", "price", "volume"))
+    """Latest tick per symbol by event time, then partition and offset.
+
+    Two hash aggregates: per (symbol, second, partition) the tick at the
+    greatest offset, then per symbol the slot with the greatest second and
+    partition, packed into one long (partitions below 2^24, as topic
+    partitions are; a larger one stops the query rather than misorder).
+    """
+    t = ticks(spark, base)
+    per_slot = (t.groupBy("symbol", "timestamp", "partition")
+                .agg(F.max_by("price", "offset").alias("price"),
+                     F.max_by("volume", "offset").alias("volume")))
+    part = F.col("partition").cast("long")
+    slot = F.when(part.between(0, 2 ** 24 - 1),
+                  F.unix_seconds("timestamp") * F.lit(2 ** 24) + part).otherwise(
+        F.raise_error(F.lit("topic partition outside 0 .. 2^24-1")).cast("long"))
+    return (per_slot.groupBy("symbol")
+            .agg(F.max_by("timestamp", slot).alias("timestamp"),
+                 F.max_by("price", slot).alias("price"),
+                 F.max_by("volume", slot).alias("volume")))
 
 
 def tick_crosses(spark: SparkSession, base: str) -> DataFrame:
@@ -178,7 +192,10 @@ def tick_crosses(spark: SparkSession, base: str) -> DataFrame:
     Sliding bars of one symbol are unique per window start, so the bar order
     is the window start alone; ``id`` is that start for the ordering helper.
     """
-    bars = B.trailing_moving_average(B.sliding_bars(ticks(spark, base)))
+    shared_dir(spark)
+    # The bars feed two branches of the previous-bar lookup; checkpointing them to
+    # the shared folder decodes the topic once instead of once per branch.
+    bars = B.trailing_moving_average(B.sliding_bars(ticks(spark, base))).checkpoint()
     bars = bars.withColumn("id", F.col("window_start"))
     prev = S.bars_with_previous(bars, order=("window_start",))
     golden = S.golden_condition()
