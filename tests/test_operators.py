@@ -164,3 +164,24 @@ def test_log_lines(spark):
     assert got[3]["type"] == "producer" and got[3]["dt"] == dt.date(2024, 1, 10)
     assert got[4]["level"] is None and got[5]["message"] == ""
     assert got[6]["level"] == "Fatal" and got[6]["message"] == "ünïcode"
+
+
+def test_last_tick_orders_by_second_then_partition_then_offset(spark):
+    rows = [  # partition, offset, price, epoch ms; all in one minute of one symbol
+        (0, 900, 1.0, T0 + 10_000), (2, 5, 2.0, T0 + 10_999), (1, 999, 3.0, T0 + 10_500),
+        (0, 7, 4.0, T0 + 3_000), (2, 4, 5.0, T0 + 10_100)]
+    values = [(json.dumps({"symbol": "S", "price": p, "volume": 1, "timestamp": t}).encode(), part, off)
+              for part, off, p, t in rows]
+    msgs = spark.createDataFrame(values, "value binary, partition int, offset bigint")
+    ticks = D.decode_ticks(msgs)
+    # second 10 holds partitions 0, 1 and 2; partition 2 wins, and within it offset 5
+    assert S.minute_summary(ticks).first()["current_price"] == 2.0
+    streamed_form = S.minute_summary(ticks, order=("timestamp", "partition", "offset", "price"))
+    assert streamed_form.first()["current_price"] == 2.0
+
+
+def test_pack_order_keeps_pair_order(spark):
+    pairs = [(0, 0), (0, 5), (1, 0), (1, 2 ** 20 - 1), (59, 3)]
+    df = spark.createDataFrame(pairs, "hi long, lo long")
+    got = [r["k"] for r in df.select(S.pack_order(F.col("hi"), F.col("lo"), 20).alias("k")).collect()]
+    assert got == sorted(got) and len(set(got)) == len(got)

@@ -25,39 +25,52 @@ def minute_summary(ticks: DataFrame, size: str = "1 minute", time_col: str = "ti
     topic rather than by arrival in a task.
 
     In batch the ordering is split so both steps are hash aggregates: first
-    per (symbol, minute, time, partition) the price at the greatest offset,
-    then per (symbol, minute) the entry with the greatest (time, partition)
-    packed into one long. A struct ordering key would force a sort-based
+    per (symbol, minute, partition) the tick with the greatest (second,
+    offset), packed into one long; then per (symbol, minute) the partition
+    with the greatest (second, partition). A symbol's messages share one
+    partition, so the first step already leaves about one row per bar before
+    the shuffle. A struct ordering key would instead force a sort-based
     aggregate over every tick. Streams keep the single-step form.
     """
     units = F.sum(price_units(F.col("price"), scale))
     count = F.count("price")
     window = F.window(time_col, size)
-    window_micros = _interval_micros(size)
+    window_seconds = (_interval_micros(size) or 0) // 1_000_000
     split = (not ticks.isStreaming and tuple(order) == (time_col, "partition", "offset")
-             and window_micros is not None and window_micros < 2 ** 30)
+             and 0 < window_seconds <= 2 ** 20)
     if not split:
         summary = (ticks.groupBy("symbol", window.alias("window"))
                    .agg(F.max_by("price", F.struct(*order)).alias("current_price"),
                         exact_mean(units, count, scale).alias("window_avg"),
                         count.alias("tick_count")))
     else:
-        per_slot = (ticks.groupBy("symbol", window.alias("window"), F.col(time_col).alias("_t"),
-                                  "partition")
-                    .agg(F.max_by("price", "offset").alias("_last"), units.alias("_u"),
-                         count.alias("_n")))
-        # time within the window in microseconds (< 2^30), then the partition shifted
-        # to be non-negative (< 2^32): a unique, order-preserving long per slot
-        since = F.unix_micros("_t") - F.unix_micros(F.col("window.start"))
-        slot = since * F.lit(2 ** 32) + (F.col("partition").cast("long") + F.lit(2 ** 31))
-        summary = (per_slot.groupBy("symbol", "window")
-                   .agg(F.max_by("_last", slot).alias("current_price"),
+        sec_bits = max(1, (window_seconds - 1).bit_length())
+        # windows are aligned to the epoch, so the second within the window is a modulus
+        second = F.pmod(F.unix_seconds(time_col), F.lit(window_seconds))
+        in_part = pack_order(second, F.col("offset"), 63 - sec_bits - 1)
+        per_part = (ticks.groupBy("symbol", window.alias("window"), "partition")
+                    .agg(F.max_by("price", in_part).alias("_last"),
+                         F.max(in_part).alias("_key"), units.alias("_u"), count.alias("_n")))
+        last_second = F.shiftright(F.col("_key"), 63 - sec_bits - 1)
+        across = pack_order(last_second, F.col("partition").cast("long") + F.lit(2 ** 31), 32)
+        summary = (per_part.groupBy("symbol", "window")
+                   .agg(F.max_by("_last", across).alias("current_price"),
                         exact_mean(F.sum("_u"), F.sum("_n"), scale).alias("window_avg"),
                         F.sum("_n").alias("tick_count")))
     return summary.select("symbol", F.col("window.start").alias("timestamp"),
                           "current_price", "window_avg", "tick_count")
 
 
+def pack_order(high: F.Column, low: F.Column, low_bits: int) -> F.Column:
+    """One long ordered like the pair ``(high, low)``, for ``0 <= low < 2**low_bits``.
+
+    A ``low`` outside that range stops the query instead of misordering.
+    """
+    ok = low.between(0, 2 ** low_bits - 1)
+    return F.when(ok, F.shiftleft(high.cast("long"), low_bits) + low.cast("long")).otherwise(
+        F.raise_error(F.lit(f"ordering value outside 0 .. 2^{low_bits}-1")).cast("long"))
+
+
 # Microseconds per unit of a fixed interval such as "1 minute" or "30 seconds".
 _UNIT_MICROS = {"microsecond": 1, "millisecond": 1_000, "second": 1_000_000,
                 "minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000}

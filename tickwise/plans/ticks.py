@@ -167,23 +167,24 @@ def breakout_detection(spark: SparkSession, base: str) -> DataFrame:
 def latest_tick_prices(spark: SparkSession, base: str) -> DataFrame:
     """Latest tick per symbol by event time, then partition and offset.
 
-    Two hash aggregates: per (symbol, second, partition) the tick at the
-    greatest offset, then per symbol the slot with the greatest second and
-    partition, packed into one long (partitions below 2^24, as topic
-    partitions are; a larger one stops the query rather than misorder).
+    Two hash aggregates: per (symbol, partition, hour) the tick with the
+    greatest (second, offset) packed into one long, then per symbol the one
+    with the greatest (second, partition). Each symbol's messages share a
+    partition, so the first step leaves about one row per symbol and hour.
     """
     t = ticks(spark, base)
-    per_slot = (t.groupBy("symbol", "timestamp", "partition")
-                .agg(F.max_by("price", "offset").alias("price"),
-                     F.max_by("volume", "offset").alias("volume")))
-    part = F.col("partition").cast("long")
-    slot = F.when(part.between(0, 2 ** 24 - 1),
-                  F.unix_seconds("timestamp") * F.lit(2 ** 24) + part).otherwise(
-        F.raise_error(F.lit("topic partition outside 0 .. 2^24-1")).cast("long"))
-    return (per_slot.groupBy("symbol")
-            .agg(F.max_by("timestamp", slot).alias("timestamp"),
-                 F.max_by("price", slot).alias("price"),
-                 F.max_by("volume", slot).alias("volume")))
+    hour = F.date_trunc("hour", "timestamp")
+    in_hour = F.unix_seconds("timestamp") - F.unix_seconds(hour)
+    key = S.pack_order(in_hour, F.col("offset"), 50)
+    per_part = (t.groupBy("symbol", "partition", hour.alias("_hour"))
+                .agg(F.max_by("price", key).alias("price"), F.max_by("volume", key).alias("volume"),
+                     F.max(key).alias("_key")))
+    stamp = F.col("_hour") + F.make_dt_interval(secs=F.shiftright("_key", 50))
+    across = S.pack_order(F.unix_seconds(stamp), F.col("partition").cast("long"), 24)
+    return (per_part.withColumn("timestamp", stamp).groupBy("symbol")
+            .agg(F.max_by("timestamp", across).alias("timestamp"),
+                 F.max_by("price", across).alias("price"),
+                 F.max_by("volume", across).alias("volume")))
 
 
 def tick_crosses(spark: SparkSession, base: str) -> DataFrame:
