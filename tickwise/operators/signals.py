@@ -155,3 +155,12 @@ def alert_message(symbol: str = "symbol", signal: str = "signal",
     """One-line notification text: symbol, signal word and the price to two decimals."""
     return F.format_string("%s %s breakout at %.2f", F.col(symbol), F.col(signal),
                            F.col(price))
+
+
+def rule_alert_message(symbol: str = "symbol", kind: str = "type", price: str = "price") -> F.Column:
+    """One-line text of a rule alert: golden cross, death cross or high volume, with the price."""
+    label = (F.when(F.col(kind) == GOLDEN_CROSS, F.lit("golden cross (price rose above its average)"))
+             .when(F.col(kind) == DEATH_CROSS, F.lit("death cross (price fell below its average)"))
+             .when(F.col(kind) == HIGH_VOLUME, F.lit("unusual volume"))
+             .otherwise(F.col(kind)))
+    return F.format_string("%s %s at %.2f", F.col(symbol), label, F.col(price))
