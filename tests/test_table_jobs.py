@@ -54,3 +54,25 @@ def test_compaction_rewrites_only_old_days(spark, data_root):
                 t = pq.read_table(f, columns=["symbol", "window_start"]).to_pandas()
                 assert t.equals(t.sort_values(["symbol", "window_start"], kind="stable")
                                 .reset_index(drop=True))
+
+
+def test_rollup_refresh_rewrites_only_touched_days(spark, data_root):
+    from tickwise.operators import maintenance as M
+
+    bars = read_table(spark, os.path.join(data_root, "sf0.01"), "stock_aggregates")
+    since = "2025-05-25 00:00:00"
+    table = work_path(spark, "rollup_test")
+    early = bars.filter(F.col("created_at") < F.lit(since).cast("timestamp"))
+    write_partitioned(M.rollup_bars_by_day(early), table, "bucket")
+    files_before = {os.path.basename(d): sorted(os.listdir(d)) for d in glob.glob(f"{_local(table)}/dt=*")}
+    touched = {str(r["dt"]) for r in M.refresh_rollup(bars, table, since).collect()}
+    files_after = {os.path.basename(d): sorted(os.listdir(d)) for d in glob.glob(f"{_local(table)}/dt=*")}
+    assert touched and set(files_before) - {f"dt={d}" for d in touched}
+    for day, names in files_after.items():
+        if day[3:] in touched:
+            assert names != files_before.get(day)
+        else:
+            assert names == files_before[day]
+    full = M.rollup_bars_by_day(bars)
+    assert spark.read.parquet(table).exceptAll(full.select(*spark.read.parquet(table).columns)).count() == 0
+    assert spark.read.parquet(table).count() == full.count()

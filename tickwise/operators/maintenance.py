@@ -57,3 +57,18 @@ def retained(df: DataFrame, keep_days: int, as_of: str, time_col: str = "window_
 def rollup_bars_by_day(bars: DataFrame, width_minutes: int = 60) -> DataFrame:
     """The rollup of all bars with the ``dt`` of each bucket, ready for a day-partitioned table."""
     return rollup_bars(bars, width_minutes).withColumn("dt", F.to_date("bucket"))
+
+
+def refresh_rollup(bars: DataFrame, table: str, since: str, width_minutes: int = 60) -> DataFrame:
+    """Bring a day-partitioned rollup table up to date with bars inserted since ``since``.
+
+    Only the days touched by those bars (or by bars with no insert time) are
+    recomputed, from all bars of those days, and written with dynamic
+    partition overwrite; other days' files are left alone. Returns the days
+    that were rewritten.
+    """
+    from tickwise.operators.storage import write_partitioned
+
+    days = touched_days(bars, since).persist()
+    write_partitioned(rollup_days(bars, days, width_minutes), table, "bucket")
+    return days

@@ -155,8 +155,7 @@ def hourly_rollup_refresh(spark: SparkSession, base: str, since: str = "2025-05-
     initial = M.rollup_days(bars.filter(before), bars.filter(before)
                             .select(F.to_date("window_start").alias("dt")).distinct())
     ST.write_partitioned(initial, table, "bucket")
-    refresh = M.rollup_days(bars, M.touched_days(bars, since))
-    ST.write_partitioned(refresh, table, "bucket")
+    M.refresh_rollup(bars, table, since).unpersist()
     return spark.read.parquet(table).select("symbol", "bucket", "avg_price", "max_price",
                                             "min_price", "total_volume")
 
