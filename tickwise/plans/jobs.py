@@ -14,7 +14,7 @@ from tickwise.operators import storage as ST
 from tickwise.operators.serving import dedup_latest_insert
 from tickwise.plans.ticks import SLIDING_BARS_SQL
 from tickwise.sources import files
-from tickwise.session import read_table, spread, use_utc, work_path
+from tickwise.session import read_table, shared_dir, spread, use_utc, work_path
 
 BAR_TABLE_COLUMNS = ("id", "symbol", "window_start", "window_end", "avg_price", "max_price",
                      "min_price", "total_volume", "trade_count", "ma_5min", "created_at")
@@ -103,7 +103,9 @@ def bars_idempotent_append(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     table = work_path(spark, "stock_aggregates")
     ST.write_partitioned(_bars(spark, base), table, "window_start")
-    new = B.sliding_bars(D.decode_ticks(spread(read_table(spark, base, "tick_messages"))))
+    shared_dir(spark)
+    # Checkpointed once: each append pass reads the new bars several times.
+    new = B.sliding_bars(D.decode_ticks(spread(read_table(spark, base, "tick_messages")))).checkpoint()
     appended = append_missing(spark, new, table)
     again = append_missing(spark, new, table)
     if again:
