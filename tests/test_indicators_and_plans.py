@@ -72,13 +72,15 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_sliding_bars_plan_has_one_shuffle_and_no_python(spark, data_root):
+def test_sliding_bars_plan_is_hash_only_without_python(spark, data_root):
+    """Ticks combine per minute, then per window: two hash-aggregate shuffles, no sort."""
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         plan = _plan(ticks.sliding_bars(spark, os.path.join(data_root, "sf0.001")))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "SortAggregate" not in plan and "Window" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
 
 

@@ -36,16 +36,43 @@ def sliding_bars(ticks: DataFrame, size: str = "5 minutes", slide: str = "1 minu
 
     Each tick lands in ``size / slide`` windows. ``ma_5min`` is the bar's own
     average, as the stored table defines it; see :func:`trailing_moving_average`
-    for a real trailing average. The grouping keys are symbol and window, so a
-    busy symbol still spreads over many tasks, and the partial aggregate
-    combines rows before the single shuffle.
+    for a real trailing average.
+
+    In batch, ticks are first combined per symbol and slide (one row per
+    symbol and minute, however busy the symbol), and only those partial bars
+    are spread over the windows they belong to and combined again, so each
+    tick is hashed once rather than once per window. Streams use
+    ``F.window`` directly, which the streaming state store understands. Both
+    group by symbol and window, so a busy symbol spreads over many tasks.
     """
-    window = F.window(time_col, size, slide) if slide != size else F.window(time_col, size)
-    return (ticks.groupBy(F.col("symbol"), window.alias("window"))
-            .agg(*bar_measures(scale=scale))
-            .select("symbol",
-                    F.col("window.start").alias("window_start"),
-                    F.col("window.end").alias("window_end"),
+    from tickwise.operators.signals import _interval_micros
+
+    size_us, slide_us = _interval_micros(size), _interval_micros(slide)
+    if (ticks.isStreaming or not size_us or not slide_us or size_us % slide_us
+            or slide_us % 1_000_000):
+        window = F.window(time_col, size, slide) if slide != size else F.window(time_col, size)
+        return (ticks.groupBy(F.col("symbol"), window.alias("window"))
+                .agg(*bar_measures(scale=scale))
+                .select("symbol",
+                        F.col("window.start").alias("window_start"),
+                        F.col("window.end").alias("window_end"),
+                        "avg_price", "max_price", "min_price", "total_volume", "trade_count",
+                        F.col("avg_price").alias("ma_5min")))
+    per_slide = (ticks.groupBy("symbol", F.window(time_col, slide).start.alias("_slot"))
+                 .agg(F.sum(price_units(F.col("price"), scale)).alias("_u"),
+                      F.count("price").alias("_n"), F.max("price").alias("_hi"),
+                      F.min("price").alias("_lo"), F.sum("volume").alias("_v")))
+    slide_s = slide_us // 1_000_000
+    offsets = F.array(*[F.lit(i * slide_s) for i in range(size_us // slide_us)])
+    spread = (per_slide.withColumn("_off", F.explode(offsets))
+              .withColumn("window_start", F.col("_slot") - F.make_dt_interval(secs=F.col("_off"))))
+    return (spread.groupBy("symbol", "window_start")
+            .agg(exact_mean(F.sum("_u"), F.sum("_n"), scale).alias("avg_price"),
+                 F.max("_hi").alias("max_price"), F.min("_lo").alias("min_price"),
+                 F.sum("_v").alias("total_volume"), F.sum("_n").alias("trade_count"))
+            .select("symbol", "window_start",
+                    (F.col("window_start") + F.make_dt_interval(secs=F.lit(size_us // 1_000_000)))
+                    .alias("window_end"),
                     "avg_price", "max_price", "min_price", "total_volume", "trade_count",
                     F.col("avg_price").alias("ma_5min")))
 
