@@ -101,31 +101,31 @@ def bars_idempotent_append(spark: SparkSession, base: str) -> DataFrame:
     Returns the rows the first append wrote.
     """
     use_utc(spark)
+    shared_dir(spark)
     table = work_path(spark, "stock_aggregates")
     ST.write_partitioned(_bars(spark, base), table, "window_start")
-    shared_dir(spark)
     # Checkpointed once: each append pass reads the new bars several times.
     new = B.sliding_bars(D.decode_ticks(spread(read_table(spark, base, "tick_messages")))).checkpoint()
     appended = append_missing(spark, new, table)
     again = append_missing(spark, new, table)
-    if again:
-        raise RuntimeError(f"a repeated append wrote {again} rows")
-    stored = spark.read.parquet(table)
-    return (stored.filter(F.col("id").isNull())
-            .select(*B.BAR_COLUMNS)) if appended else stored.limit(0).select(*B.BAR_COLUMNS)
+    if again.count():
+        raise RuntimeError("a repeated append wrote rows")
+    return appended.select(*B.BAR_COLUMNS)
 
 
-def append_missing(spark: SparkSession, new_bars: DataFrame, table: str) -> int:
-    """Append to the day-partitioned bar table the bars it does not hold; returns the count."""
+def append_missing(spark: SparkSession, new_bars: DataFrame, table: str) -> DataFrame:
+    """Append to the day-partitioned bar table the bars it does not hold; returns them.
+
+    Appended bars get a 64-bit id hashed from symbol and window start, so a
+    replay would produce the same id, and the insert time of this run.
+    """
     stored = spark.read.parquet(table)
     rows = M.missing_bars(new_bars, stored)
-    rows = rows.select(F.lit(None).cast("bigint").alias("id"), *B.BAR_COLUMNS,
-                       F.current_timestamp().alias("created_at")).persist()
-    count = rows.count()
-    if count:
+    rows = rows.select(F.xxhash64("symbol", "window_start").alias("id"), *B.BAR_COLUMNS,
+                       F.current_timestamp().alias("created_at")).checkpoint()
+    if not rows.isEmpty():
         ST.write_partitioned(rows, table, "window_start", mode="append")
-    rows.unpersist()
-    return count
+    return rows
 
 
 def tick_archive_backfill(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
