@@ -39,3 +39,15 @@ def test_rule_alerts_keep_state_across_batches_and_restarts(spark, data_root):
     want = duck_rows(base, STREAM_RULE_ALERTS_SQL)
     assert len(want) > 100
     assert same_rows(spark_rows(got), want) == ""
+
+
+def test_bar_stream_reports_rows_per_micro_batch(spark, data_root):
+    import glob
+
+    from tickwise.plans.streams import stream_ticks_to_bars
+
+    bars = stream_ticks_to_bars(spark, os.path.join(data_root, "sf0.001"))
+    root = spark.sparkContext.getCheckpointDir().replace("file:", "") + "/work/stream_ticks_to_bars"
+    latest = max(glob.glob(root + "/*/batch_rows"), key=os.path.getmtime)
+    counts = spark.read.parquet(latest)
+    assert counts.groupBy().sum("rows").first()[0] == bars.count() > 0
