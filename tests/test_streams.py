@@ -51,3 +51,23 @@ def test_bar_stream_reports_rows_per_micro_batch(spark, data_root):
     latest = max(glob.glob(root + "/*/batch_rows"), key=os.path.getmtime)
     counts = spark.read.parquet(latest)
     assert counts.groupBy().sum("rows").first()[0] == bars.count() > 0
+
+
+def test_one_failing_query_stops_the_others(spark, data_root):
+    import pytest
+
+    from tickwise.plans.streams import tick_stream
+
+    root = work_path(spark, "run_together_test")
+    messages = tick_stream(spark, os.path.join(data_root, "sf0.001"))
+
+    def fail(batch, batch_id):
+        raise ValueError("sink unavailable")  # made-up failure for the test
+
+    failing = (messages.writeStream.foreachBatch(fail)
+               .option("checkpointLocation", f"{root}/c1").start())
+    steady = (messages.writeStream.format("noop").trigger(processingTime="1 second")
+              .option("checkpointLocation", f"{root}/c2").start())
+    with pytest.raises(RuntimeError, match="failed"):
+        P.run_together(spark, [failing, steady])
+    assert not steady.isActive
