@@ -217,8 +217,11 @@ def cold_bar_compaction(spark: SparkSession, base: str, as_of: str = "2025-06-02
          .write.mode("overwrite").option("compression", "zstd").partitionBy("dt").parquet(staging))
         retired = work_path(spark, "compaction_retired")
         for name in cold:
+            # Readers skip hidden folders, so the rewritten day waits inside the table
+            # and the swap is two renames within one folder.
+            files.rename(spark, f"{staging}/{name}", f"{table}/.{name}")
             files.rename(spark, f"{table}/{name}", f"{retired}/{name}")
-            files.rename(spark, f"{staging}/{name}", f"{table}/{name}")
+            files.rename(spark, f"{table}/.{name}", f"{table}/{name}")
         files.remove(spark, retired)
         files.remove(spark, staging)
     return spark.read.parquet(table).select(*BAR_TABLE_COLUMNS)
