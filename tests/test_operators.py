@@ -185,3 +185,25 @@ def test_pack_order_keeps_pair_order(spark):
     df = spark.createDataFrame(pairs, "hi long, lo long")
     got = [r["k"] for r in df.select(S.pack_order(F.col("hi"), F.col("lo"), 20).alias("k")).collect()]
     assert got == sorted(got) and len(set(got)) == len(got)
+
+
+def test_read_frames_from_text_files(spark, tmp_path):
+    from tickwise.sources.streams import read_frames
+
+    path = tmp_path / "frames.txt"
+    path.write_text('[{"ev":"T","sym":"AAA","p":2,"t":1704931204000}]\n[{"ev":\n')
+    frames = read_frames(spark, str(path)).withColumn("frame_id", F.monotonically_increasing_id())
+    assert FD.normalize(frames).count() == 1
+    stamped = frames.withColumn("received_at", F.current_timestamp())
+    assert [r["reason"] for r in FD.feed_rejects(stamped).collect()] == ["invalid_json"]
+
+
+def test_enforce_contract_splits_rows(spark):
+    from tickwise.operators.storage import enforce_contract
+
+    bars = B.sliding_bars(_ticks(spark))
+    long_symbol = bars.limit(1).withColumn("symbol", F.lit("S" * 21))
+    accented = bars.limit(1).withColumn("symbol", F.lit("É" * 20))  # 20 characters, 40 bytes
+    valid, rejects = enforce_contract(bars.unionByName(long_symbol).unionByName(accented))
+    assert valid.count() == bars.count() + 1
+    assert [r["status"] for r in rejects.collect()] == ["symbol_too_long"]
