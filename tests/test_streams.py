@@ -71,3 +71,35 @@ def test_one_failing_query_stops_the_others(spark, data_root):
     with pytest.raises(RuntimeError, match="failed"):
         P.run_together(spark, [failing, steady])
     assert not steady.isActive
+
+
+def test_late_ticks_count_only_in_open_windows(spark):
+    import datetime as dt
+    import json
+
+    from tickwise.plans.streams import _once, run_bar_stream, tick_stream
+
+    day = dt.datetime(2024, 1, 11)
+    arrivals = [  # (batch, event time, price): batch 3 holds a partly late and a wholly late tick
+        (0, day + dt.timedelta(seconds=10), 10.0), (0, day + dt.timedelta(seconds=50), 20.0),
+        (1, day + dt.timedelta(minutes=4), 30.0), (2, day + dt.timedelta(minutes=4, seconds=5), 30.0),
+        (3, day + dt.timedelta(seconds=20), 99.0), (3, day - dt.timedelta(minutes=10), 77.0),
+        (4, day + dt.timedelta(minutes=20), 1.0)]
+    epoch = dt.datetime(1970, 1, 1)
+    rows = []
+    for i, (batch, at, price) in enumerate(arrivals):
+        ms = int((at - epoch).total_seconds() * 1000)
+        value = json.dumps({"symbol": "AAA", "price": price, "volume": 1, "timestamp": ms}).encode()
+        rows.append((b"AAA", value, "raw-trades", 0, i, day + dt.timedelta(hours=batch), 0))
+    topic = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, "
+                                        "offset bigint, timestamp timestamp, timestampType int")
+    root = work_path(spark, "late_fixture")
+    replay.stage_slices(topic, f"{root}/replay", slice_unit="hour")
+    P.run_together(spark, run_bar_stream(spark, tick_stream(spark, "", f"{root}/replay"), root,
+                                         _once(), with_rejects=False))
+    got = {r["window_start"].strftime("%H:%M"): (r["trade_count"], r["max_price"])
+           for r in read_batches(spark, f"{root}/stock_aggregates").collect()}
+    want = {"23:56": (2, 20.0), "23:57": (2, 20.0), "23:58": (2, 20.0), "23:59": (3, 99.0),
+            "00:00": (5, 99.0), "00:01": (2, 30.0), "00:02": (2, 30.0), "00:03": (2, 30.0),
+            "00:04": (2, 30.0)}
+    assert got == want
