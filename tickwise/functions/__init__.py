@@ -4,6 +4,7 @@ from tickwise.functions.columns import (
     direction,
     epoch_ms_to_second,
     exact_mean,
+    interval_micros,
     json_kind,
     is_integer_kind,
     is_number_kind,
@@ -16,6 +17,7 @@ __all__ = [
     "direction",
     "epoch_ms_to_second",
     "exact_mean",
+    "interval_micros",
     "json_kind",
     "is_integer_kind",
     "is_number_kind",

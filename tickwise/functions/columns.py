@@ -88,3 +88,17 @@ def direction(value: Column, reference: Column) -> Column:
     return (F.when(value > reference, F.lit(BULLISH))
             .when(value < reference, F.lit(BEARISH))
             .otherwise(F.lit(NEUTRAL)))
+
+
+# Microseconds per unit of a fixed interval such as "1 minute" or "30 seconds".
+_UNIT_MICROS = {"microsecond": 1, "millisecond": 1_000, "second": 1_000_000,
+                "minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000}
+
+
+def interval_micros(size: str) -> int | None:
+    """Microseconds of an interval written "<n> <unit>"; None for anything else."""
+    parts = size.strip().lower().split()
+    if len(parts) != 2 or not parts[0].isdigit():
+        return None
+    unit = parts[1].rstrip("s")
+    return int(parts[0]) * _UNIT_MICROS[unit] if unit in _UNIT_MICROS else None

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.columns import exact_mean, price_units
+from tickwise.functions.columns import exact_mean, interval_micros, price_units
 
 BAR_COLUMNS = ("symbol", "window_start", "window_end", "avg_price", "max_price",
                "min_price", "total_volume", "trade_count", "ma_5min")
@@ -45,9 +45,7 @@ def sliding_bars(ticks: DataFrame, size: str = "5 minutes", slide: str = "1 minu
     ``F.window`` directly, which the streaming state store understands. Both
     group by symbol and window, so a busy symbol spreads over many tasks.
     """
-    from tickwise.operators.signals import _interval_micros
-
-    size_us, slide_us = _interval_micros(size), _interval_micros(slide)
+    size_us, slide_us = interval_micros(size), interval_micros(slide)
     if (ticks.isStreaming or not size_us or not slide_us or size_us % slide_us
             or slide_us % 1_000_000):
         window = F.window(time_col, size, slide) if slide != size else F.window(time_col, size)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.columns import NEUTRAL, direction, exact_mean, price_units
+from tickwise.functions.columns import NEUTRAL, direction, exact_mean, interval_micros, price_units
 from tickwise.operators.ordering import with_previous
 
 # Alert type names of the rule alerts.
@@ -35,7 +35,7 @@ def minute_summary(ticks: DataFrame, size: str = "1 minute", time_col: str = "ti
     units = F.sum(price_units(F.col("price"), scale))
     count = F.count("price")
     window = F.window(time_col, size)
-    window_seconds = (_interval_micros(size) or 0) // 1_000_000
+    window_seconds = (interval_micros(size) or 0) // 1_000_000
     split = (not ticks.isStreaming and tuple(order) == (time_col, "partition", "offset")
              and 0 < window_seconds <= 2 ** 20)
     if not split:
@@ -71,20 +71,6 @@ def pack_order(high: F.Column, low: F.Column, low_bits: int) -> F.Column:
         F.raise_error(F.lit(f"ordering value outside 0 .. 2^{low_bits}-1")).cast("long"))
 
 
-# Microseconds per unit of a fixed interval such as "1 minute" or "30 seconds".
-_UNIT_MICROS = {"microsecond": 1, "millisecond": 1_000, "second": 1_000_000,
-                "minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000}
-
-
-def _interval_micros(size: str) -> int | None:
-    """Microseconds of an interval written "<n> <unit>"; None for anything else."""
-    parts = size.strip().lower().split()
-    if len(parts) != 2 or not parts[0].isdigit():
-        return None
-    unit = parts[1].rstrip("s")
-    return int(parts[0]) * _UNIT_MICROS[unit] if unit in _UNIT_MICROS else None
-
-
 def breakouts(summary: DataFrame) -> DataFrame:
     """Minutes whose last price is above (BULLISH) or below (BEARISH) the minute's mean.
 
