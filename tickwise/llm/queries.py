@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import decontaminate, html_text, licenses, pieces, records, toxicity
+from tickwise.llm import decontaminate, html_text, licenses, neardup, passages, pieces, records, toxicity
 from tickwise.session import read_table, work_path
 
 END_OF_DOCUMENT = 2
@@ -54,3 +54,13 @@ def main_texts(spark: SparkSession, base: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, base: str) -> DataFrame:
     """Every benchmark item that stands in a document, with its score and place."""
     return decontaminate.find_benchmark_passages(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Group of every document by the similarity of its two-word shingles."""
+    return neardup.find_groups(read_table(spark, base, "documents"), words=2, percent=80)
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Every passage of 50 words or more that a document shares with an earlier one."""
+    return passages.find_repeated_passages(read_table(spark, base, "documents"))
