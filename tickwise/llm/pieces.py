@@ -22,8 +22,10 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 SPACE = "\u2581"
 NO_RANK = np.iinfo(np.int32).max
-CACHED_SEGMENTS = 500_000
+CACHED_SEGMENTS = 300_000
 SEGMENTS_PER_ROUND_SET = 50_000
+#: Texts that are split into segments at a time; their segments are in memory together.
+TEXTS_PER_SPLIT = 200
 
 
 def default_model() -> str:
@@ -183,6 +185,9 @@ class PieceModel:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text; an empty text has none."""
+        return [ids for k in range(0, len(texts), TEXTS_PER_SPLIT) for ids in self._encode_some(texts[k:k + TEXTS_PER_SPLIT])]
+
+    def _encode_some(self, texts: list[str]) -> list[np.ndarray]:
         split = [self._split(t) if t else [] for t in texts]
         if len(self._known) > CACHED_SEGMENTS:
             self._known = {}
@@ -190,8 +195,7 @@ class PieceModel:
         for k in range(0, len(new), SEGMENTS_PER_ROUND_SET):
             some = new[k:k + SEGMENTS_PER_ROUND_SET]
             self._known.update(zip(some, self._merge(some)))
-        ids_of = self._known.__getitem__
-        return [np.frombuffer(b"".join(map(ids_of, s)), np.int32) for s in split]
+        return [np.frombuffer(b"".join(map(self._known.__getitem__, s)), np.int32) for s in split]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids; invalid bytes become U+FFFD, as the sentencepiece library has it."""

@@ -33,6 +33,8 @@ BODY = struct.Struct("<qB")
 SUM = struct.Struct("<I")
 END = b"\n"
 CACHED_WORDS = 400_000
+#: Texts that are split into words at a time; their words are in memory together.
+TEXTS_PER_SPLIT = 500
 #: Text bytes that go into one record file; a file is read back as a whole.
 FILE_TEXT_BYTES = 32 << 20
 
@@ -114,11 +116,13 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian ids of each text, ``width`` bytes each."""
+        return [ids for k in range(0, len(texts), TEXTS_PER_SPLIT) for ids in self._encode_some(texts[k:k + TEXTS_PER_SPLIT])]
+
+    def _encode_some(self, texts: list[str]) -> list[bytes]:
         split = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self._words) > CACHED_WORDS:
             self._words = {"": b""}
-        new = set().union(*split).difference(self._words)
-        if new:
+        if new := set().union(*split).difference(self._words):
             self._learn(new)
         return [b"".join(map(self._words.__getitem__, s)) for s in split]
 

@@ -9,7 +9,6 @@ whole text, so that repeating a word doesn't raise its grade.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -34,9 +33,24 @@ def word_features(word: str) -> list[str]:
     return [letters + "$", *(letters[:n] for n in BEGINNINGS if len(letters) > n)]
 
 
-def text_features(text: str | None) -> Counter[str]:
-    """How many distinct words of the text have each feature."""
-    return Counter(f for word in set((text or "").lower().split()) for f in word_features(word))
+@dataclass
+class LabelledFeatures:
+    """Features of each text as numbers into ``names``, which saves repeating their strings."""
+
+    names: list[str]
+    texts: list[np.ndarray]
+
+    def count(self, chosen: np.ndarray) -> np.ndarray:
+        """In how many of the chosen texts each feature stands."""
+        own = [t for t, use in zip(self.texts, chosen) if use]
+        return np.bincount(np.concatenate(own) if own else np.zeros(0, np.int32), minlength=len(self.names))
+
+
+def index_features(texts: list[str | None]) -> LabelledFeatures:
+    numbers: dict[str, int] = {}
+    rows = [np.fromiter({numbers.setdefault(f, len(numbers)) for word in set((t or "").lower().split()) for f in word_features(word)}, np.int32)
+            for t in texts]
+    return LabelledFeatures(list(numbers), rows)
 
 
 @dataclass
@@ -61,63 +75,58 @@ class SeverityModel:
         return 1 / (1 + np.exp(-np.clip(scores[:, None] - np.array(self.thresholds), -50, 50)))
 
 
-def grade_toxic_texts(features: list[Counter[str]], toxic: list[bool]) -> list[int]:
+def grade_toxic_texts(features: LabelledFeatures, toxic: np.ndarray) -> np.ndarray:
     """Grades 0 to 2 from labels that only say toxic or not.
 
     A toxic text is severe (2) if it has more distinct words that stand almost
     only in toxic texts than the median toxic text has, else mild (1).
     """
-    inside, outside = Counter(), Counter()
-    for counts, bad in zip(features, toxic):
-        (inside if bad else outside).update(f for f in counts if f[-1] == "$")
-    telling = {f for f, n in inside.items() if n >= 3 and n > 10 * outside[f]}
-    found = [len(telling & counts.keys()) for counts in features]
-    middle = np.median([n for n, bad in zip(found, toxic) if bad] or [0])
-    return [1 + int(n > middle) if bad else 0 for n, bad in zip(found, toxic)]
+    inside, outside = features.count(toxic), features.count(~toxic)
+    telling = np.array([n[-1] == "$" for n in features.names], bool) & (inside >= 3) & (inside > 10 * outside)
+    found = np.array([telling[t].sum() for t in features.texts])
+    middle = np.median(found[toxic]) if toxic.any() else 0
+    return np.where(toxic, 1 + (found > middle), 0)
 
 
-def fit(features: list[Counter[str]], grades: list[int], least_texts: int = 8, least_z: float = 8.0,
+def fit(features: LabelledFeatures, y: np.ndarray, least_texts: int = 8, least_z: float = 8.0,
         decay: float = 2e-5, steps: int = 1000, pace: float = 0.2) -> SeverityModel:
-    """Fit weights and thresholds by gradient steps on the penalised log-likelihood.
+    """Fit weights and thresholds to the grades ``y`` by gradient steps on the penalised log-likelihood.
 
     Only features that stand in ``least_texts`` texts and whose share of toxic
-    texts differs from the overall share by ``least_z`` standard errors are kept.
+    texts differs from the overall share by ``least_z`` standard errors are
+    kept. Without a toxic text the model calls nothing toxic.
     """
-    levels = max(grades, default=0)
-    y = np.array(grades)
+    levels = int(y.max(initial=0))
     if levels == 0:
         return SeverityModel({}, [10.0])
-    seen, bad = Counter(), Counter()
-    for counts, grade in zip(features, grades):
-        seen.update(counts.keys())
-        if grade:
-            bad.update(counts.keys())
+    seen, bad = features.count(y >= 0), features.count(y > 0)
     share = np.clip(np.mean(y > 0), 1e-3, 1 - 1e-3)
-    kept = [f for f, n in seen.items()
-            if n >= least_texts and abs(bad[f] - n * share) >= least_z * np.sqrt(n * share * (1 - share))]
-    number = {f: k for k, f in enumerate(sorted(kept))}
-    entries = [(row, number[f], 1) for row, counts in enumerate(features) for f, n in counts.items() if f in number]
-    rows, columns, values = (np.array(x) for x in zip(*entries)) if entries else (np.zeros(0, int),) * 3
-    weights = np.zeros(len(number))
+    kept = np.flatnonzero((seen >= least_texts) & (np.abs(bad - seen * share) >= least_z * np.sqrt(seen * share * (1 - share))))
+    column = np.full(len(features.names), -1)
+    column[kept] = np.arange(len(kept))
+    rows = np.repeat(np.arange(len(y)), [len(t) for t in features.texts])
+    columns = column[np.concatenate(features.texts)]
+    rows, columns = rows[columns >= 0], columns[columns >= 0]
+    weights = np.zeros(len(kept))
     thresholds = np.array([np.log((1 - p) / p) for p in (np.clip(np.mean(y >= k), 1e-3, 1 - 1e-3) for k in range(1, levels + 1))])
-    velocity, size = np.zeros(len(number) + levels), np.zeros(len(number) + levels)
+    velocity, size = np.zeros(len(kept) + levels), np.zeros(len(kept) + levels)
     for step in range(1, steps + 1):
-        score = np.bincount(rows, weights[columns] * values, len(y))
+        score = np.bincount(rows, weights[columns], len(y))
         above = np.c_[np.ones(len(y)), 1 / (1 + np.exp(-np.clip(score[:, None] - thresholds, -50, 50))), np.zeros(len(y))]
         at = np.arange(len(y))
         likely = np.maximum(above[at, y] - above[at, y + 1], 1e-9)
         slope = above * (1 - above)
         pull = (slope[at, y] - slope[at, y + 1]) / likely
-        gradient = np.bincount(columns, pull[rows] * values, len(number)) / len(y) - decay * weights
+        gradient = np.bincount(columns, pull[rows], len(kept)) / len(y) - decay * weights
         cuts = np.array([(np.where(y == k - 1, slope[:, k], 0) - np.where(y == k, slope[:, k], 0)) @ (1 / likely)
                          for k in range(1, levels + 1)]) / len(y)
         gradient = np.r_[gradient, cuts]
         velocity = 0.9 * velocity + 0.1 * gradient
         size = 0.99 * size + 0.01 * gradient ** 2
         move = pace * velocity / (1 - 0.9 ** step) / (np.sqrt(size / (1 - 0.99 ** step)) + 1e-8)
-        weights += move[:len(number)]
-        thresholds = np.maximum.accumulate(thresholds + move[len(number):])
-    return SeverityModel({f: float(weights[k]) for f, k in number.items()}, thresholds.tolist())
+        weights += move[:len(kept)]
+        thresholds = np.maximum.accumulate(thresholds + move[len(kept):])
+    return SeverityModel({features.names[f]: float(w) for f, w in zip(kept.tolist(), weights)}, thresholds.tolist())
 
 
 def train(documents: DataFrame, labels: DataFrame, most_texts: int = TRAINING_TEXTS) -> SeverityModel:
@@ -129,8 +138,8 @@ def train(documents: DataFrame, labels: DataFrame, most_texts: int = TRAINING_TE
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_texts))
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic", "doc_id").collect()
     rows.sort(key=lambda r: (r["doc_id"], r["toxic"]))
-    features = [text_features(r["text"]) for r in rows]
-    return fit(features, grade_toxic_texts(features, [r["toxic"] == 1 for r in rows]))
+    features = index_features([r["text"] for r in rows])
+    return fit(features, grade_toxic_texts(features, np.array([r["toxic"] == 1 for r in rows], bool)))
 
 
 def rate_severity(documents: DataFrame, model: SeverityModel) -> DataFrame:
