@@ -207,3 +207,28 @@ def test_enforce_contract_splits_rows(spark):
     valid, rejects = enforce_contract(bars.unionByName(long_symbol).unionByName(accented))
     assert valid.count() == bars.count() + 1
     assert [r["status"] for r in rejects.collect()] == ["symbol_too_long"]
+
+
+def test_decoding_is_strict_and_never_fails(spark):
+    from tickwise.operators.decode import decode_ticks, tick_rejects
+    from tickwise.session import use_utc
+
+    use_utc(spark)
+    good = '{"symbol":"A","price":0.0041,"volume":1,"timestamp":1748950000000}'
+    values = [good, good + "oops", good + "," + good, good[:-1] + ',"price":0.0043}',
+              good.replace("1748950000000", "-9223372036854775808"), good.replace("0.0041", "1e300")]
+    rows = spark.createDataFrame([(v.encode(), 0, k) for k, v in enumerate(values)], "value binary, partition int, offset long")
+    assert {r["offset"]: r["reason"] for r in tick_rejects(rows).collect()} == {1: "not_json", 2: "not_json", 4: "bad_time"}
+    from tickwise.operators.bars import sliding_bars
+    ticks = decode_ticks(rows)
+    assert {r["offset"]: r["price"] for r in ticks.collect()} == {0: 0.0041, 3: 0.0043, 5: 1e300}
+    assert sliding_bars(ticks).count() == 5
+    assert {r["avg_price"] for r in sliding_bars(ticks.where("price < 1")).collect()} == {0.0042}
+
+
+def test_log_messages_keep_unusual_line_breaks(spark):
+    from tickwise.operators.logs import structure_logs
+
+    line = "2025-06-02 01:30:05 INFO one\rtwo\u0085three"
+    row = structure_logs(spark.createDataFrame([("/v/spark.log", 1, line)], "path string, line_no long, value string")).first()
+    assert row["message"] == "one\rtwo\u0085three"

@@ -41,16 +41,47 @@ def test_rule_alerts_keep_state_across_batches_and_restarts(spark, data_root):
     assert same_rows(spark_rows(got), want) == ""
 
 
-def test_bar_stream_reports_rows_per_micro_batch(spark, data_root):
-    import glob
-
+def test_bar_stream_reads_part_files_and_goes_on_after_a_relaunch(spark, data_root):
     from tickwise.plans.streams import stream_ticks_to_bars
 
-    bars = stream_ticks_to_bars(spark, os.path.join(data_root, "sf0.001"))
-    root = spark.sparkContext.getCheckpointDir().replace("file:", "") + "/work/stream_ticks_to_bars"
-    latest = max(glob.glob(root + "/*/batch_rows"), key=os.path.getmtime)
-    counts = spark.read.parquet(latest)
-    assert counts.groupBy().sum("rows").first()[0] == bars.count() > 0
+    base, root = work_path(spark, "parts"), work_path(spark, "parts_job")
+    ticks = spark.read.parquet(os.path.join(data_root, "sf0.001", "tick_messages.parquet"))
+    ticks.repartition(3).write.parquet(f"{base}/tick_messages.parquet")
+    bars = stream_ticks_to_bars(spark, base, root).count()
+    assert bars == stream_ticks_to_bars(spark, os.path.join(data_root, "sf0.001"), work_path(spark, "one_file")).count() > 0
+    assert stream_ticks_to_bars(spark, base, root).count() == bars
+    assert spark.read.parquet(f"{root}/batch_rows").groupBy().sum("rows").first()[0] == bars
+
+
+def test_late_feed_frames_are_published_once(spark):
+    import datetime as dt
+
+    from tickwise.plans.streams import stream_feed_to_tick_messages
+    from tickwise.sources.streams import FEED_FRAME_SCHEMA
+
+    base, root = work_path(spark, "frames"), work_path(spark, "frames_job")
+    at = dt.datetime(2025, 6, 3, 12)
+
+    def arrive(*frames):  # made-up frames: (id, hours after noon)
+        rows = [(i, "c", at + dt.timedelta(hours=h), '[{"ev":"T","sym":"AAA","p":1.5,"v":1,"t":1748950000000}]') for i, h in frames]
+        spark.createDataFrame(rows, "frame_id long, conn_id string, received_at timestamp, value string").select(
+            FEED_FRAME_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(f"{base}/feed_frames.parquet")
+
+    arrive((1, 0), (2, 5), (2, 5))
+    assert sorted(r[0] for r in stream_feed_to_tick_messages(spark, base, root).select("frame_id").collect()) == [1, 2]
+    arrive((3, -30), (1, 0), (4, 6))
+    assert sorted(r[0] for r in stream_feed_to_tick_messages(spark, base, root).select("frame_id").collect()) == [1, 2, 3, 4]
+
+
+def test_a_clean_stop_stops_the_other_queries(spark, data_root):
+    from tickwise.plans.streams import tick_stream
+
+    root = work_path(spark, "clean_stop")
+    one, other = [tick_stream(spark, os.path.join(data_root, "sf0.001")).writeStream.format("noop")
+                  .option("checkpointLocation", f"{root}/{k}").start() for k in "ab"]
+    one.stop()
+    P.run_together(spark, [one, other], stop_with_first=True)
+    assert not other.isActive
 
 
 def test_one_failing_query_stops_the_others(spark, data_root):

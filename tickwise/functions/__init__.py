@@ -10,6 +10,7 @@ from tickwise.functions.columns import (
     is_number_kind,
     price_units,
     round_half_up,
+    strict_json,
     usable_number,
 )
 
@@ -23,5 +24,6 @@ __all__ = [
     "is_number_kind",
     "price_units",
     "round_half_up",
+    "strict_json",
     "usable_number",
 ]

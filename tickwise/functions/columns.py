@@ -20,6 +20,21 @@ BULLISH, BEARISH, NEUTRAL = "BULLISH", "BEARISH", "NEUTRAL"
 MAX_EPOCH_SECOND = 253402300799
 
 
+# Decimal places that averages take into account; prices of penny stocks have four or more.
+PRICE_SCALE = 6
+
+
+def strict_json(text: Column) -> Column:
+    """The one JSON value of a text as a variant; null if the text is not valid JSON or has anything behind the value.
+
+    The parser stops at the end of a value, so the text is parsed as the first
+    of two elements: text behind the value would stand in the second one's way.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    alone = (F.try_variant_get(pair, "$[1]", "string") == "0") & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def json_kind(variant: Column, path: str) -> Column:
     """The variant type name of the field at ``path``: STRING, BIGINT, DECIMAL(3,1), VOID, ...
 
@@ -62,18 +77,18 @@ def epoch_ms_to_second(ms: Column) -> Column:
     Milliseconds are dropped (floor, also before 1970). Values outside the
     timestamp range give null instead of failing the job.
     """
-    seconds = (ms - F.pmod(ms, F.lit(1000))) / F.lit(1000)
+    seconds = F.try_subtract(ms, F.pmod(ms, F.lit(1000))) / F.lit(1000)
     seconds = seconds.cast("bigint")
     return F.when(seconds.between(-MAX_EPOCH_SECOND, MAX_EPOCH_SECOND),
                   F.timestamp_seconds(seconds))
 
 
-def price_units(price: Column, scale: int = 2) -> Column:
-    """A price as a whole number of ``10**-scale`` units (cents for scale 2)."""
-    return F.round(price * F.lit(10 ** scale)).cast("bigint")
+def price_units(price: Column, scale: int = PRICE_SCALE) -> Column:
+    """A price as a whole number of ``10**-scale`` units; null for prices of a billion and more, whose sum could overflow."""
+    return F.when(F.abs(price) < 1e9, F.round(price * F.lit(float(10 ** scale)))).try_cast("bigint")
 
 
-def exact_mean(units_sum: Column, count: Column, scale: int = 2) -> Column:
+def exact_mean(units_sum: Column, count: Column, scale: int = PRICE_SCALE) -> Column:
     """The mean price from a sum of price units and a count, rounded once.
 
     Both operands are exact integers, so the single division gives the

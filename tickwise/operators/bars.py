@@ -11,15 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.columns import exact_mean, interval_micros, price_units
+from tickwise.functions.columns import PRICE_SCALE, exact_mean, interval_micros, price_units
 
 BAR_COLUMNS = ("symbol", "window_start", "window_end", "avg_price", "max_price",
                "min_price", "total_volume", "trade_count", "ma_5min")
 
 
-def bar_measures(price: str = "price", volume: str = "volume", scale: int = 2) -> list:
+def bar_measures(price: str = "price", volume: str = "volume", scale: int = PRICE_SCALE) -> list:
     """Aggregates of one bar: exact mean, high, low, volume sum and tick count."""
-    units = F.sum(price_units(F.col(price), scale))
+    units = F.try_sum(price_units(F.col(price), scale))
     count = F.count(price)
     return [
         exact_mean(units, count, scale).alias("avg_price"),
@@ -31,7 +31,7 @@ def bar_measures(price: str = "price", volume: str = "volume", scale: int = 2) -
 
 
 def sliding_bars(ticks: DataFrame, size: str = "5 minutes", slide: str = "1 minute",
-                 time_col: str = "timestamp", scale: int = 2) -> DataFrame:
+                 time_col: str = "timestamp", scale: int = PRICE_SCALE) -> DataFrame:
     """One bar per symbol and non-empty sliding window ``[window_start, window_end)``.
 
     Each tick lands in ``size / slide`` windows. ``ma_5min`` is the bar's own
@@ -57,7 +57,7 @@ def sliding_bars(ticks: DataFrame, size: str = "5 minutes", slide: str = "1 minu
                         "avg_price", "max_price", "min_price", "total_volume", "trade_count",
                         F.col("avg_price").alias("ma_5min")))
     per_slide = (ticks.groupBy("symbol", F.window(time_col, slide).start.alias("_slot"))
-                 .agg(F.sum(price_units(F.col("price"), scale)).alias("_u"),
+                 .agg(F.try_sum(price_units(F.col("price"), scale)).alias("_u"),
                       F.count("price").alias("_n"), F.max("price").alias("_hi"),
                       F.min("price").alias("_lo"), F.sum("volume").alias("_v")))
     slide_s = slide_us // 1_000_000
@@ -76,7 +76,7 @@ def sliding_bars(ticks: DataFrame, size: str = "5 minutes", slide: str = "1 minu
 
 
 def tumbling_bars(ticks: DataFrame, size: str = "1 hour", time_col: str = "timestamp",
-                  bucket_col: str = "bucket", scale: int = 2) -> DataFrame:
+                  bucket_col: str = "bucket", scale: int = PRICE_SCALE) -> DataFrame:
     """One bar per symbol and clock bucket, each tick in exactly one bucket (true volume)."""
     return (ticks.groupBy(F.col("symbol"), F.window(time_col, size).alias("window"))
             .agg(*bar_measures(scale=scale))

@@ -16,6 +16,7 @@ from tickwise.functions.columns import (
     is_integer_kind,
     is_number_kind,
     json_kind,
+    strict_json,
 )
 
 # Reject reasons of tick messages, in the order the checks run.
@@ -25,7 +26,7 @@ TICK_REJECT_REASONS = ("not_json", "no_symbol", "bad_price", "bad_volume", "bad_
 def _checked(messages: DataFrame) -> DataFrame:
     """Parse each value once and add ``_v`` (the JSON) and ``reason`` (null when usable)."""
     text = F.col("value").cast("string")
-    parsed = F.when(F.is_valid_utf8(text) & text.rlike(r"^\s*\{"), F.try_parse_json(text))
+    parsed = F.when(F.is_valid_utf8(text) & text.rlike(r"^\s*\{"), strict_json(text))
     # The parse sits in a generator so that filters on the checks stop above it;
     # pushed below a projection they would inline, and repeat, the parse.
     cols = [c for c in messages.columns]

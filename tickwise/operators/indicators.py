@@ -49,10 +49,11 @@ def _carry(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def ema(df: DataFrame, value: str, alpha: float, out: str, time_col: str = "window_start",
-        key: str = "symbol", materialize: bool = False) -> DataFrame:
+        key: str = "symbol", materialize: bool = False, number: str | None = None) -> DataFrame:
     """Add ``out``, the adjusted exponential moving average of ``value`` per ``key``.
 
-    ``df`` must hold at most one row per key and minute of ``time_col``. The
+    ``df`` must hold at most one row per key and minute of ``time_col``. Weights
+    decay per minute, or per row if ``number`` names each key's row numbers. The
     input feeds two branches (running sums and hour summaries); with
     ``materialize`` it is first checkpointed to the session's checkpoint
     folder, so chained averages do not recompute their inputs per branch.
@@ -61,7 +62,7 @@ def ema(df: DataFrame, value: str, alpha: float, out: str, time_col: str = "wind
     if materialize:
         df = df.checkpoint()
     d = 1.0 - alpha
-    minute = (F.unix_timestamp(time_col) / 60).cast("bigint")
+    minute = F.col(number) if number else (F.unix_timestamp(time_col) / 60).cast("bigint")
     bucket = F.floor(minute / BUCKET_MINUTES)
     base = df.withColumn("_m", minute).withColumn("_bucket", bucket)
     offset = F.col("_m") - F.col("_bucket") * BUCKET_MINUTES
@@ -85,6 +86,17 @@ def ema(df: DataFrame, value: str, alpha: float, out: str, time_col: str = "wind
                                                   "_cden")
 
 
+def number_bars(bars: DataFrame, out: str = "bar_number") -> DataFrame:
+    """Add each symbol's running bar number in time order, counted day by day so that no task holds a whole symbol."""
+    dated = bars.withColumn("_day", F.to_date("window_start"))
+    earlier = Window.partitionBy("symbol").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = dated.groupBy("symbol", "_day").count().select(
+        "symbol", "_day", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    own = F.row_number().over(Window.partitionBy("symbol", "_day").orderBy("window_start"))
+    return (dated.withColumn("_own", own).join(days, ["symbol", "_day"])
+            .withColumn(out, F.col("_before") + F.col("_own")).drop("_day", "_own", "_before"))
+
+
 def rsi(bars: DataFrame, periods: int = 14, price: str = "avg_price") -> DataFrame:
     """Relative strength index: 100 - 100 / (1 + avg gain / avg loss), Wilder's smoothing
     (alpha = 1 / periods) of the bar-to-bar price changes. 100 when there are no losses,
@@ -96,9 +108,10 @@ def rsi(bars: DataFrame, periods: int = 14, price: str = "avg_price") -> DataFra
         F.col("_chg").isNotNull())
     change = (change.withColumn("_gain", F.greatest(F.col("_chg"), F.lit(0.0)))
               .withColumn("_loss", F.greatest(-F.col("_chg"), F.lit(0.0))))
+    change = number_bars(change)
     alpha = 1.0 / periods
-    out = ema(ema(change, "_gain", alpha, "avg_gain", materialize=True), "_loss", alpha,
-              "avg_loss", materialize=True)
+    out = ema(ema(change, "_gain", alpha, "avg_gain", materialize=True, number="bar_number"), "_loss", alpha,
+              "avg_loss", materialize=True, number="bar_number")
     value = (F.when(F.col("avg_loss") > 0,
                     100 - 100 / (1 + F.col("avg_gain") / F.col("avg_loss")))
              .when(F.col("avg_gain") > 0, F.lit(100.0)))
@@ -109,10 +122,10 @@ def rsi(bars: DataFrame, periods: int = 14, price: str = "avg_price") -> DataFra
 def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9,
          price: str = "avg_price") -> DataFrame:
     """MACD line (fast EMA minus slow EMA), its signal line (EMA of the MACD) and histogram."""
-    a = ema(bars, price, 2.0 / (fast + 1), "ema_fast", materialize=True)
-    a = ema(a, price, 2.0 / (slow + 1), "ema_slow", materialize=True)
+    a = ema(number_bars(bars), price, 2.0 / (fast + 1), "ema_fast", materialize=True, number="bar_number")
+    a = ema(a, price, 2.0 / (slow + 1), "ema_slow", materialize=True, number="bar_number")
     a = a.withColumn("macd", F.col("ema_fast") - F.col("ema_slow"))
-    a = ema(a, "macd", 2.0 / (signal + 1), "signal", materialize=True)
+    a = ema(a, "macd", 2.0 / (signal + 1), "signal", materialize=True, number="bar_number")
     return a.select("symbol", "window_start", F.col(price).alias("price"), "ema_fast", "ema_slow",
                     "macd", "signal", (F.col("macd") - F.col("signal")).alias("histogram"))
 

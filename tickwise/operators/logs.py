@@ -13,8 +13,8 @@ LEVELS = ("TRACE", "DEBUG", "INFO", "NOTICE", "WARN", "WARNING", "ERR", "ERROR",
 COMPONENTS = ("producer", "spark")
 
 # ISO-8601 time, a space, a level word, a space, the message.
-LINE_PATTERN = (r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(?::(\d{2})(?:[.,](\d+))?)?"
-                r"(Z|[+-]\d{2}:?\d{2})? (?i)(" + "|".join(LEVELS) + r") (.*)$")
+LINE_PATTERN = (r"(?s)^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(?::(\d{2})(?:[.,](\d+))?)?"
+                r"(Z|[+-]\d{2}:?\d{2})? (?i)(" + "|".join(LEVELS) + r") (.*)\z")
 
 
 def component(path: str = "path") -> F.Column:

@@ -23,21 +23,6 @@ def latest_per_key(df: DataFrame, key: str | list[str], order: list[str]) -> Dat
     return df.groupBy(*keys).agg(best.alias("_row")).select(*keys, "_row.*").select(*df.columns)
 
 
-def latest_by_time(df: DataFrame, key: str, time_col: str, tiebreak: list[str]) -> DataFrame:
-    """The row with the greatest ``(time_col, *tiebreak)`` per key, using hash aggregates only.
-
-    First the greatest time per key (one small row per key), then the rows at
-    that time (a join that adaptive execution broadcasts once it has seen how
-    small the per-key side is), then the tie-break among those few rows. Only
-    the last step orders by a struct, over the handful of rows that share a
-    key's newest time.
-    """
-    newest = df.groupBy(key).agg(F.max(time_col).alias("_newest"))
-    at_newest = (df.join(newest, key)
-                 .filter(F.col(time_col) == F.col("_newest")).drop("_newest"))
-    return latest_per_key(at_newest, key, [time_col, *tiebreak]).select(*df.columns)
-
-
 def with_previous(df: DataFrame, key: str, order: list[str], carry: dict[str, str],
                   bucket: Column, bucket_name: str = "_bucket") -> DataFrame:
     """Add, for each row, columns of the row just before it in its key's order.

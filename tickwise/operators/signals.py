@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.columns import NEUTRAL, direction, exact_mean, interval_micros, price_units
+from tickwise.functions.columns import NEUTRAL, PRICE_SCALE, direction, exact_mean, interval_micros, price_units
 from tickwise.operators.ordering import with_previous
 
 # Alert type names of the rule alerts.
@@ -17,7 +17,7 @@ VOLUME_THRESHOLD = 1_000_000
 
 def minute_summary(ticks: DataFrame, size: str = "1 minute", time_col: str = "timestamp",
                    order: tuple[str, ...] = ("timestamp", "partition", "offset"),
-                   scale: int = 2) -> DataFrame:
+                   scale: int = PRICE_SCALE) -> DataFrame:
     """Per symbol and minute: the last tick's price, the exact mean price and the tick count.
 
     "Last" is the greatest ``order`` tuple (event time, then partition and
@@ -32,7 +32,7 @@ def minute_summary(ticks: DataFrame, size: str = "1 minute", time_col: str = "ti
     the shuffle. A struct ordering key would instead force a sort-based
     aggregate over every tick. Streams keep the single-step form.
     """
-    units = F.sum(price_units(F.col("price"), scale))
+    units = F.try_sum(price_units(F.col("price"), scale))
     count = F.count("price")
     window = F.window(time_col, size)
     window_seconds = (interval_micros(size) or 0) // 1_000_000

@@ -63,13 +63,11 @@ def write_partitioned(df: DataFrame, path: str, time_col: str, day_col: str = "d
     symbol and time let readers skip row groups. Dynamic partition overwrite
     replaces only the days present in ``df``, which makes reruns idempotent.
     """
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     dated = with_day(df, time_col, day_col) if day_col not in df.columns else df
     order = order or (time_col,)
     (dated.repartitionByRange(day_col, *cluster, *order)
      .sortWithinPartitions(day_col, *cluster, *order)
-     .write.mode(mode).option("compression", compression)
+     .write.mode(mode).option("compression", compression).option("partitionOverwriteMode", "dynamic")
      .partitionBy(day_col).parquet(path))
 
 

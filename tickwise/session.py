@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 def use_utc(spark: SparkSession) -> SparkSession:
     """Pin the session time zone to UTC; every time in the tick data is UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # A repeated field name is valid JSON; the last one counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
@@ -42,6 +45,15 @@ def work_path(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/work/{job}/{uuid.uuid4().hex}"
 
 
+def job_path(spark: SparkSession, job: str, base: str) -> str:
+    """The folder of a restartable job under the shared folder; it depends on the job and its input only.
+
+    A job that is launched again finds its checkpoint there and goes on.
+    """
+    folder = (spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)).rstrip("/")
+    return f"{folder}/jobs/{job}/{hashlib.sha256(base.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan over all task slots when it has fewer partitions than slots.
 

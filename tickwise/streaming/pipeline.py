@@ -104,8 +104,11 @@ def start_console(stream: DataFrame, checkpoint: str, name: str, trigger: dict,
         return writer.start()
 
 
-def run_together(spark, queries: list[StreamingQuery]) -> None:
-    """Wait until every query ends; when one fails, stop the others and raise its error."""
+def run_together(spark, queries: list[StreamingQuery], stop_with_first: bool = False) -> None:
+    """Wait until every query ends; when one fails, stop the others and raise its error.
+
+    With ``stop_with_first`` (for continuous triggers) any end stops the others.
+    """
     pending = list(queries)
     while pending:
         try:
@@ -117,7 +120,8 @@ def run_together(spark, queries: list[StreamingQuery]) -> None:
             if not q.isActive:
                 pending.remove(q)
                 error = q.exception()
-                if error is not None:
+                if error is not None or stop_with_first:
                     for other in pending:
                         other.stop()
+                if error is not None:
                     raise RuntimeError(f"streaming query {q.name} failed: {error}")
