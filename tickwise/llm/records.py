@@ -90,6 +90,7 @@ class WordTokenizer:
         self._ends[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
         self._plain = re.compile(r"([^\W\d_]+)([.,]*)").fullmatch
         self._words: dict[str, bytes] = {"": b""}
+        self._cores: dict[str, bytes] = {}
 
     def _pack(self, ids) -> bytes:
         return np.asarray(ids, f"<u{self.width}").tobytes()
@@ -99,8 +100,10 @@ class WordTokenizer:
 
     def _learn(self, words: set[str]) -> None:
         parts = {w: m.groups() for w in words if (m := self._plain(w)) and m[1].isalpha() and "Σ" not in w}
-        cores = list({core.lower() for core, _ in parts.values()})
-        known: dict[str, bytes] = {}
+        if len(self._cores) > CACHED_WORDS:
+            self._cores = {}
+        known = self._cores
+        cores = list({core.lower() for core, _ in parts.values()}.difference(known))
         for k in range(0, len(cores), 1000):
             some = cores[k:k + 1000]
             ids = np.array(self._library.encode(" ".join(some), add_special_tokens=False).ids, np.int64)
