@@ -39,8 +39,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Piece ids of each document, and whether they decode to its text."""
-    model = pieces.default_model()
-    coded = pieces.decode_texts(pieces.encode_texts(docs.select("doc_id", "text"), model), model)
+    coded = pieces.encode_texts(docs.select("doc_id", "text"), pieces.default_model(), decoded="decoded")
     return coded.select("doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_tokens"),
                         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
 

@@ -25,9 +25,17 @@ def test_pieces_equal_the_library(texts):
 
     model = pieces.default_model()
     library = SentencePieceProcessor(model_file=model)
-    for row in pieces.decode_texts(pieces.encode_texts(texts, model), model).collect():
+    coded = pieces.encode_texts(texts, model, decoded="decoded")
+    for row in pieces.decode_texts(coded, model, text="again").collect():
         assert row["piece_ids"] == library.encode(row["text"] or "")
-        assert row["decoded"] == library.decode(row["piece_ids"])
+        assert row["decoded"] == row["again"] == library.decode(row["piece_ids"])
+
+
+def test_slices_hold_every_row_once():
+    most = pieces.CHARS_PER_SPLIT
+    assert list(pieces.slices([])) == []
+    assert list(pieces.slices([0, 0, most])) == [(0, 3)]
+    assert list(pieces.slices([5, most, 1, 2 * most, 0])) == [(0, 1), (1, 2), (2, 3), (3, 4), (4, 5)]
 
 
 def test_record_files_hold_the_ids_in_order(spark, texts, tmp_path):

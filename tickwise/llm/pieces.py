@@ -12,20 +12,23 @@ from __future__ import annotations
 import functools
 import os
 import re
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 SPACE = "\u2581"
 NO_RANK = np.iinfo(np.int32).max
 CACHED_SEGMENTS = 300_000
 SEGMENTS_PER_ROUND_SET = 50_000
-#: Texts that are split into segments at a time; their segments are in memory together.
-TEXTS_PER_SPLIT = 200
+#: Characters of the texts that are split into segments at a time; a longer text stands alone.
+CHARS_PER_SPLIT = 1_000_000
 
 
 def default_model() -> str:
@@ -185,7 +188,7 @@ class PieceModel:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text; an empty text has none."""
-        return [ids for k in range(0, len(texts), TEXTS_PER_SPLIT) for ids in self._encode_some(texts[k:k + TEXTS_PER_SPLIT])]
+        return [ids for a, b in slices([len(t) for t in texts]) for ids in self._encode_some(texts[a:b])]
 
     def _encode_some(self, texts: list[str]) -> list[np.ndarray]:
         split = [self._split(t) if t else [] for t in texts]
@@ -215,6 +218,18 @@ class PieceModel:
         return text[1:] if len(ids) and self.pieces[ids[0]][:1] == SPACE else text
 
 
+def slices(lengths: list[int]) -> Iterator[tuple[int, int]]:
+    """Bounds of neighbouring rows that have up to ``CHARS_PER_SPLIT`` characters together."""
+    start, total = 0, 0
+    for k, length in enumerate(lengths):
+        if k > start and total + length > CHARS_PER_SPLIT:
+            yield start, k
+            start, total = k, 0
+        total += length
+    if start < len(lengths):
+        yield start, len(lengths)
+
+
 def _text_of_bytes(raw: bytes) -> str:
     """UTF-8 text in which each byte that belongs to no character becomes one U+FFFD."""
     try:
@@ -229,16 +244,6 @@ def load_model(path: str) -> PieceModel:
     return PieceModel(path)
 
 
-def encode_column(text: Column | str, model: str) -> Column:
-    """Array of piece ids of a text column; null and empty texts give an empty array."""
-
-    @F.pandas_udf(ArrayType(IntegerType()))
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(load_model(model).encode(texts.fillna("").tolist()), dtype=object)
-
-    return encode(text)
-
-
 def decode_column(ids: Column | str, model: str) -> Column:
     """Text of an array of piece ids; null and empty arrays give an empty text."""
 
@@ -250,12 +255,32 @@ def decode_column(ids: Column | str, model: str) -> Column:
     return decode(ids)
 
 
-def encode_texts(df: DataFrame, model: str, text: str = "text", ids: str = "piece_ids") -> DataFrame:
-    """Add the piece ids of a text column. Rows, their order and all other columns stay.
+def encode_texts(df: DataFrame, model: str, text: str = "text", ids: str = "piece_ids", decoded: str | None = None) -> DataFrame:
+    """Add the piece ids of a text column and, if ``decoded`` names a column, the text that they decode to.
 
-    A column that already has the name of ``ids`` is replaced.
+    Null and empty texts have no ids and decode to an empty text. Rows and all
+    other columns stay; columns that already have the new names are replaced.
+    Results leave a worker slice by slice, so it never holds those of a whole batch.
     """
-    return df.withColumn(ids, encode_column(F.col(text), model))
+    kept = df.drop(ids, decoded) if decoded else df.drop(ids)
+    schema = StructType([*kept.schema.fields, StructField(ids, ArrayType(IntegerType()))])
+    if decoded:
+        schema = schema.add(decoded, StringType())
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = load_model(model)
+        for batch in batches:
+            lengths = pc.fill_null(pc.utf8_length(batch.column(text)), 0).to_pylist()
+            for start, end in slices(lengths):
+                part = batch.slice(start, end - start)
+                found = known.encode([t or "" for t in part.column(text).to_pylist()])
+                ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+                columns = [*part.columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))]
+                if decoded:
+                    columns.append(pa.array(map(known.decode, found), pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    return kept.mapInArrow(encode, schema)
 
 
 def decode_texts(df: DataFrame, model: str, ids: str = "piece_ids", text: str = "decoded") -> DataFrame:

@@ -15,7 +15,7 @@ def piece_round_trip(spark: SparkSession, base: str, model: str | None = None) -
     """Digests of the piece ids of every document and of the text that they decode to."""
     model = model or pieces.default_model()
     documents = read_table(spark, base, "documents").select("doc_id", "text")
-    decoded = pieces.decode_texts(pieces.encode_texts(documents, model), model)
+    decoded = pieces.encode_texts(documents, model, decoded="decoded")
     return decoded.select(
         "doc_id", F.size("piece_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("piece_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
