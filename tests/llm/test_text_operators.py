@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tickwise.llm import chat, decontaminate, fingerprints, html_text, licenses, neardup, passages, pieces, records, toxicity
+from tickwise.llm import chat, decontaminate, fingerprints, html_text, licenses, neardup, passages, pieces, records, samples, toxicity
 
 # Invented texts for the tests: null, empty, blank, control strings, rare characters and long runs.
 ODD_TEXTS = [None, "", " ", "\n \n", "a", "  two  words ", "▁x", "日本語 \U0001f389", "a" * 3000, " " * 900, "ab\tc\x1cd é", "ΟΔΟΣ.", "x,y. <s>"]
@@ -151,3 +151,12 @@ def test_licences_and_pages():
             "<div class='comments'>bad</div></div><div id=sidebar-2>side</div><script>var a='</p>'</script></body>")
     assert html_text.article_text(page, ()) == "T & x\nA long text with a link.\nTwo"
     assert html_text.article_text(None, ()) == html_text.article_text("", ("/body",)) == ""
+
+
+def test_sample_is_the_rows_with_the_smallest_hashes(spark):
+    rows = spark.range(20_000).withColumnRenamed("id", "doc_id")
+    whole = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(500)
+    sample = samples.first_by_hash(rows, "doc_id", 500, 20_000)
+    assert [r["doc_id"] for r in sample.collect()] == [r["doc_id"] for r in whole.collect()]
+    assert samples.first_by_hash(rows.limit(7), "doc_id", 500, 7).count() == 7
+    assert samples.first_by_hash(rows.limit(0), "doc_id", 500, 0).count() == 0

@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.llm.samples import first_by_hash
+
 #: Usual notices of each licence family.
 TEMPLATES = {
     "apache": ["Licensed under the Apache License, Version 2.0.",
@@ -154,8 +156,8 @@ def fit(ordinary: list[str], copies: int = 60, decay: float = 1e-4, steps: int =
 
 def train(documents: DataFrame, most_documents: int = TRAINING_DOCUMENTS) -> LicenseModel:
     """Fit a model whose class ``unknown`` knows paragraphs of ``most_documents`` documents, chosen by a hash of their id."""
-    rows = (documents.where("text is not null").select("doc_id", F.slice(F.split("text", "\n"), 1, PARAGRAPHS_PER_DOCUMENT).alias("lines"))
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_documents).collect())
+    lines = F.slice(F.split("text", "\n"), 1, PARAGRAPHS_PER_DOCUMENT).alias("lines")
+    rows = first_by_hash(documents.where("text is not null").select("doc_id", lines), "doc_id", most_documents, documents.count()).collect()
     return fit([line[:2000] for r in rows for line in r["lines"] if line.strip()])
 
 

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.llm.samples import first_by_hash
+
 #: Labelled texts that a model is fitted on at most; they are brought to the Spark driver.
 TRAINING_TEXTS = 6000
 BEGINNINGS = (3, 4, 5, 6)
@@ -134,8 +136,7 @@ def train(documents: DataFrame, labels: DataFrame, most_texts: int = TRAINING_TE
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; rows without it are left out).
     """
-    chosen = (labels.where("toxic is not null").select("doc_id", "toxic")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_texts))
+    chosen = first_by_hash(labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id", most_texts, labels.count())
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic", "doc_id").collect()
     rows.sort(key=lambda r: (r["doc_id"], r["toxic"]))
     features = index_features([r["text"] for r in rows])
