@@ -104,6 +104,14 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert left[2].split() == [*words[300:350], *words[400:450]] and {k: v for k, v in left.items() if k != 2} == {k: v for k, v in rows if k != 2}
 
 
+def test_copies_are_found_whole_when_a_phrase_stands_earlier_in_the_source():
+    numbers = np.arange(1, 2000, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    copied = numbers[:60]
+    source = np.concatenate([numbers[100:140], copied[25:30], numbers[140:300], copied, numbers[300:310]])
+    assert passages.repeated_passages(np.concatenate([numbers[400:430], copied, numbers[430:460]]), source) == [(30, 90, 1.0)]
+    assert passages.repeated_passages(copied, np.concatenate([copied[:40], numbers[100:140], copied])) == [(0, 60, 1.0)]
+
+
 def test_block_max_search_equals_exhaustive_scores():
     rng = np.random.default_rng(5)
     words = [f"w{k}" for k in range(12)]
