@@ -112,6 +112,16 @@ def test_copies_are_found_whole_when_a_phrase_stands_earlier_in_the_source():
     assert passages.repeated_passages(copied, np.concatenate([copied[:40], numbers[100:140], copied])) == [(0, 60, 1.0)]
 
 
+def test_frequent_lines_do_not_hide_the_source_of_a_passage(spark):
+    words = [f"w{k}" for k in range(2000)]
+    lines = [words[k:k + 20] for k in (0, 20, 40)]
+    # Each line, and each change from one line to the next, also stands in a document before the source.
+    parts = [lines[0] + lines[1][:10], lines[1] + lines[2][:10], lines[2], lines[0][10:] + lines[1], sum(lines, []), sum(lines, [])]
+    rows = [(k, " ".join(words[100 * k:100 * k + 40] + p + words[100 * k + 40:100 * k + 80])) for k, p in enumerate(parts, 1)]
+    found = passages.find_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [(r["doc_id"], r["source_id"], r["words"]) for r in found.where("words = 60").collect()] == [(6, 5, 60)]
+
+
 def test_block_max_search_equals_exhaustive_scores():
     rng = np.random.default_rng(5)
     words = [f"w{k}" for k in range(12)]
