@@ -122,6 +122,21 @@ def test_frequent_lines_do_not_hide_the_source_of_a_passage(spark):
     assert [(r["doc_id"], r["source_id"], r["words"]) for r in found.where("words = 60").collect()] == [(6, 5, 60)]
 
 
+def test_passages_with_scattered_changes_are_found(spark):
+    rng = np.random.default_rng(8)
+    rows, copies = [], 120
+    for k in range(copies):
+        own = [f"d{k}w{n}" for n in range(260)]
+        # Every fifth word changed, or a tenth to a fifth of the words at random places.
+        at = range(k % 5, 60, 5) if k % 4 == 0 else rng.choice(60, (6, 9, 12)[k % 4 - 1], replace=False)
+        changed = [f"new{n}" if n in set(at) else w for n, w in enumerate(own[:60])]
+        rows += [(k, " ".join(own[60:100] + own[:60] + own[100:140])), (1000 + k, " ".join(own[140:200] + changed + own[200:]))]
+    found = passages.find_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r["source_id"] == r["doc_id"] - 1000 and r["similarity"] >= 0.8 for r in found)
+    kinds = [len({r["doc_id"] for r in found if r["doc_id"] % 4 == kind}) / (copies / 4) for kind in range(4)]
+    assert min(kinds) > 0.9, kinds
+
+
 def test_block_max_search_equals_exhaustive_scores():
     rng = np.random.default_rng(5)
     words = [f"w{k}" for k in range(12)]
