@@ -186,6 +186,15 @@ def test_licences_and_pages():
     assert html_text.article_text(None, ()) == html_text.article_text("", ("/body",)) == ""
 
 
+def test_names_of_page_furniture_around_and_inside_articles():
+    text = "The river runs past the old mill and on to the sea. " * 5
+    page = (f"<body><div class='layout has-sidebar'><div class=text><h1>Mills</h1><p>{text}</p><h2 id=related-work>Other mills</h2><p>{text}</p>"
+            f"<section id=search><h3>Finding them</h3><p>{text}</p></section></div><div class=sidebar><p>Side</p></div>"
+            f"<div class=comments><p>{text * 4}</p></div></div>")
+    line = text.strip()
+    assert html_text.article_text(page, ()).split("\n") == ["Mills", line, "Other mills", line, "Finding them", line]
+
+
 def test_sample_is_the_rows_with_the_smallest_hashes(spark):
     rows = spark.range(20_000).withColumnRenamed("id", "doc_id")
     whole = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(500)

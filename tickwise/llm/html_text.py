@@ -29,6 +29,10 @@ FURNITURE = re.compile(
     r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|header|"
     r"login|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|pager|popup|promo\w*|related|replies|reply|"
     r"respond|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[^a-z])").search
+#: Marked elements with names of discussions: long ones hold comments and are no frame around the article.
+DISCUSSION = re.compile(r"comment|disqus|repl(?:y|ies)|respond").search
+#: Elements that are article text whatever their names; a heading's id is a link target made of its words.
+NEVER_FURNITURE = frozenset("html body article main h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset("body article main section div td center".split())
 #: Opening one of these ends an open paragraph.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr "
@@ -48,12 +52,21 @@ class Block:
 
 
 class PageReader(HTMLParser):
-    """Collects the text blocks of one page outside of page furniture."""
+    """Collects the text blocks of one page outside of page furniture.
 
-    def __init__(self):
+    Elements with furniture names are numbered in page order; those in ``kept``
+    are read like any other. ``frames()`` tells which ones should be.
+    """
+
+    def __init__(self, kept: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self._open: list[tuple[str, bool, tuple[str, ...]]] = []  # tag, skipped, container paths
+        self._kept = kept
+        self._least: list[float] = []  # share of the page's running text from which a marked element is no furniture
+        self._held: Counter[int] = Counter()  # running text in each marked element, and under -1 in the page
+        self._cores: Counter[int] = Counter()  # elements that articles stand in or start with, counted likewise
+        self._marks: list[tuple[int, ...] | None] = []  # marked elements around each open one; None in what is never text
         self._words: list[str] = []
         self._linked = 0
 
@@ -80,19 +93,28 @@ class PageReader(HTMLParser):
             return
         skipped, paths = self._state()
         marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower() if attrs else ""
-        skipped = skipped or tag in SKIPPED or any(k in ("hidden", "aria-hidden") and v != "false" for k, v in attrs)
-        if not skipped and marks and tag not in ("html", "body", "article", "main"):
-            skipped = bool(FURNITURE(marks))
+        around = self._marks[-1] if self._marks else ()
+        if around is None or tag in SKIPPED or any(k in ("hidden", "aria-hidden") and v != "false" for k, v in attrs):
+            skipped, around = True, None
+        elif marks and tag not in NEVER_FURNITURE and FURNITURE(marks):
+            number = len(self._least)
+            # A section with an id only is a link target of the article, like a heading.
+            target = tag == "section" and not any(k in ("class", "role") for k, _ in attrs)
+            self._least.append(0.9 if DISCUSSION(marks) else 0.0 if target else 0.5)
+            skipped, around = skipped or number not in self._kept, (*around, number)
         if tag in CONTAINERS:
             kind = next((v for k, v in attrs if k == "class" and v), "")
             names = sorted({re.sub(r"\d+", "0", n) for n in kind.lower().split()})
             paths = (*paths, f"{paths[-1]}/{'.'.join((tag, *names))}")
+        if tag in ("article", "main", "h1") and around is not None:
+            self._cores.update((-1, *around))
         self._open.append((tag, skipped, paths))
+        self._marks.append(around)
 
     def _close(self, tag: str, walls: tuple[str, ...] = ()) -> None:
         for at in range(len(self._open) - 1, -1, -1):
             if self._open[at][0] == tag:
-                del self._open[at:]
+                del self._open[at:], self._marks[at:]
                 return
             if self._open[at][0] in walls:
                 return
@@ -104,19 +126,37 @@ class PageReader(HTMLParser):
             self._close(tag, () if tag in ("body", "html", "table") else ("table",) if tag not in INLINE else ("p", "div", "td", "li"))
 
     def handle_data(self, data):
+        around = self._marks[-1] if self._marks else ()
+        if around is None:
+            return
+        size = len(data.strip())
+        linked = size if any(tag == "a" for tag, *_ in self._open[-3:]) else 0
+        for number in (-1, *around):
+            self._held[number] += size - 2 * linked
         if not self._state()[0]:
             self._words.append(data)
-            if any(tag == "a" for tag, *_ in self._open[-3:]):
-                self._linked += len(data.strip())
+            self._linked += linked
+
+    def frames(self) -> frozenset[int]:
+        """Marked elements that are no furniture: they hold much of the page's running text, and its article if one is marked up."""
+        return frozenset(n for n, least in enumerate(self._least) if self._held[n] > 0 and self._held[n] >= least * self._held[-1]
+                         and (not least or self._cores[n] or not self._cores[-1]))
 
 
 def read_blocks(html: str | None) -> list[Block]:
     """Text blocks of a page in page order; broken markup gives what can be read."""
-    reader = PageReader()
-    reader.feed(html or "")
+    reader = read_page(html or "", frozenset())
+    if kept := reader.frames():
+        reader = read_page(html or "", kept)
+    return reader.blocks
+
+
+def read_page(html: str, kept: frozenset[int]) -> PageReader:
+    reader = PageReader(kept)
+    reader.feed(html)
     reader.close()
     reader._end_block()
-    return reader.blocks
+    return reader
 
 
 def score_containers(blocks: list[Block]) -> dict[str, float]:
