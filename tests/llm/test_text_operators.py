@@ -195,6 +195,14 @@ def test_names_of_page_furniture_around_and_inside_articles():
     assert html_text.article_text(page, ()).split("\n") == ["Mills", line, "Other mills", line, "Finding them", line]
 
 
+def test_long_articles_keep_what_stands_beside_their_text():
+    for count in (1, 100):
+        text = "<p>The river runs past the old mill.</p>" * count
+        page = (f"<body><div class=top><a href=x>Home</a></div><article><h1>Mills</h1><div class=body>{text}</div><p>The end.</p></article>"
+                "<div class=more><a href=y>Next page</a></div></body>")
+        assert html_text.article_text(page, ()).split("\n") == ["Mills", *["The river runs past the old mill."] * count, "The end."]
+
+
 def test_sample_is_the_rows_with_the_smallest_hashes(spark):
     rows = spark.range(20_000).withColumnRenamed("id", "doc_id")
     whole = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(500)

@@ -222,4 +222,22 @@ def article_text(html: str | None, paths: tuple[str, ...]) -> str:
     scores = score_containers(blocks)
     known = [p for p in paths if scores.get(p, 0) > 0]
     chosen = max(known, key=lambda p: (scores[p], p)) if known else best_container(blocks)
+    if chosen is not None:
+        chosen = widen(chosen, blocks)
     return "\n".join(b.text for b in blocks if chosen in b.paths)
+
+
+def widen(chosen: str, blocks: list[Block]) -> str:
+    """The outermost container around ``chosen`` that adds nothing but headings, leads and closing text.
+
+    An article or main element may add text in containers of its own, others
+    only what stands in them directly. A block that is mostly links ends it.
+    """
+    around = next(b.paths[:b.paths.index(chosen)] for b in blocks if chosen in b.paths)
+    for path in reversed(around):
+        added = [b for b in blocks if path in b.paths and chosen not in b.paths]
+        whole = path.rpartition("/")[2].split(".")[0] in ("article", "main")
+        if any(2 * b.linked > len(b.text) or not (whole or b.paths[-1] == path) for b in added):
+            break
+        chosen = path
+    return chosen
