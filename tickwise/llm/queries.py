@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import decontaminate, html_text, licenses, neardup, passages, pieces, records, toxicity
+from tickwise.llm import decontaminate, html_text, licenses, neardup, passages, pieces, records, toxicity, vector_codes
 from tickwise.session import read_table, work_path
 
 END_OF_DOCUMENT = 2
@@ -64,3 +66,14 @@ def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """Every passage of 50 words or more that a document shares with an earlier one."""
     return passages.find_repeated_passages(read_table(spark, base, "documents"))
+
+
+def vector_codes_with_errors(spark: SparkSession, base: str) -> DataFrame:
+    """Code and error of every stored vector, the error of all vectors with its label, and a digest of the codebooks."""
+    codes, books = vector_codes.compress_vectors(read_table(spark, base, "embeddings").select("vec_id", "label", "embedding"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    rows = codes.select("source.vec_id", "source.label", "code", "error").checkpoint()
+    totals = rows.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return rows.join(totals, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.array_join(F.transform("code", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "").alias("code"),
+        "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
