@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import decontaminate, html_text, licenses, neardup, passages, pieces, records, toxicity, vector_codes
+from tickwise.llm import byte_repeats, decontaminate, html_text, licenses, neardup, passages, pieces, records, toxicity, vector_codes
 from tickwise.session import read_table, work_path
 
 END_OF_DOCUMENT = 2
@@ -77,3 +77,10 @@ def vector_codes_with_errors(spark: SparkSession, base: str) -> DataFrame:
     return rows.join(totals, F.col("label").eqNullSafe(F.col("of"))).select(
         "vec_id", F.array_join(F.transform("code", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "").alias("code"),
         "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, base: str) -> DataFrame:
+    """How much of every document also stands in earlier ones, byte for byte, and a digest of the rest."""
+    cut = byte_repeats.cut_repeated_bytes(read_table(spark, base, "documents"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                      F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
