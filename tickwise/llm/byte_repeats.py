@@ -32,8 +32,10 @@ from tickwise.llm.shingles import MIX, SCRAMBLE
 DEPTH = 50
 DIGIT = 24
 #: Text of one shard, which a task sorts at a time, and of all shards for each bucket.
-SHARD_BYTES = 16 << 20
-BUCKET_BYTES = 32 << 20
+SHARD_BYTES = 8 << 20
+BUCKET_BYTES = 8 << 20
+#: Shards that a task sorts one after the other. More would only take more memory for their texts.
+SHARDS_PER_TASK = 3
 #: Window starts whose hashes are in memory together.
 CHUNK = 1 << 15
 #: Id ranges that are found by counting; more shards than that divide them evenly.
@@ -211,7 +213,8 @@ def cut_repeated_bytes(documents: DataFrame) -> DataFrame:
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + total // BUCKET_BYTES
     # All steps read the same shuffled texts.
-    shards = texts.withColumn("shard", _shard_number(F.col("doc_id"), texts, 1 + total // SHARD_BYTES)).repartition("shard")
+    count = 1 + total // SHARD_BYTES
+    shards = texts.withColumn("shard", _shard_number(F.col("doc_id"), texts, count)).repartition(-(-count // SHARDS_PER_TASK), "shard")
 
     def rows(records: Records, number: int, shard: int) -> pd.DataFrame:
         return pd.DataFrame(records.blocks(shard, number, buckets), columns=["bucket", "shard", "pass", "numbers", "checks"])
