@@ -232,3 +232,26 @@ def test_log_messages_keep_unusual_line_breaks(spark):
     line = "2025-06-02 01:30:05 INFO one\rtwo\u0085three"
     row = structure_logs(spark.createDataFrame([("/v/spark.log", 1, line)], "path string, line_no long, value string")).first()
     assert row["message"] == "one\rtwo\u0085three"
+
+
+def test_mean_prices_of_any_size_are_exact(spark):
+    from fractions import Fraction
+
+    runs = {"penny": [0.00000845], "flat": [0.00000845] * 3, "large": [2e9, 10.0], "mixed": [0.1, 0.0000001, 123456.789, 5e11], "usual": [0.1, 0.2, 0.31],
+            "huge": [1e300], "odd": [3.3e-7, 3.5e-7, 3.4e-7]}
+    rows = [(symbol, price, 1, _ts("2025-06-03 12:00:00") + dt.timedelta(seconds=k), 0, k) for symbol, prices in runs.items() for k, price in enumerate(prices)]
+    ticks = spark.createDataFrame(rows, "symbol string, price double, volume long, timestamp timestamp, partition int, offset long")
+    want = {symbol: float(sum(Fraction(str(p)) for p in prices) / len(prices)) for symbol, prices in runs.items()}
+    assert {r["symbol"]: r["avg_price"] for r in B.sliding_bars(ticks).collect()} == want
+    assert {r["symbol"]: r["avg_price"] for r in B.tumbling_bars(ticks).collect()} == want
+    # A minute whose last price is its mean gives no signal, so runs of one price never do.
+    assert {r["symbol"] for r in S.breakouts(S.minute_summary(ticks)).collect()} == {"large", "mixed", "usual"}
+
+
+def test_text_that_closes_the_json_itself_is_rejected(spark):
+    tick = '{"symbol":"A","price":1,"volume":1,"timestamp":1748950000000}'
+    values = [tick, f"{tick},0]", f"{tick},0]garbage", f"{tick},0,0]"]
+    assert [r["offset"] for r in D.decode_ticks(_messages(spark, values)).collect()] == [0]
+    frames = [(k, "c", _ts("2025-06-03"), v) for k, v in enumerate(['[{"ev":"T"}]', '[{"ev":"T"}],0]x'])]
+    table = spark.createDataFrame(frames, "frame_id long, conn_id string, received_at timestamp, value string")
+    assert [r["frame_id"] for r in FD.elements(table).collect()] == [0]

@@ -8,7 +8,7 @@ from tickwise.functions.columns import (
     json_kind,
     is_integer_kind,
     is_number_kind,
-    price_units,
+    price_sums,
     round_half_up,
     strict_json,
     usable_number,
@@ -22,7 +22,7 @@ __all__ = [
     "json_kind",
     "is_integer_kind",
     "is_number_kind",
-    "price_units",
+    "price_sums",
     "round_half_up",
     "strict_json",
     "usable_number",

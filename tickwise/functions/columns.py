@@ -6,6 +6,8 @@ code generation; no Python runs per row.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ BULLISH, BEARISH, NEUTRAL = "BULLISH", "BEARISH", "NEUTRAL"
 MAX_EPOCH_SECOND = 253402300799
 
 
-# Decimal places that averages take into account; prices of penny stocks have four or more.
+# Decimal places of usual prices, which are summed as whole numbers; penny stocks have four or more.
 PRICE_SCALE = 6
 
 
@@ -29,9 +31,11 @@ def strict_json(text: Column) -> Column:
 
     The parser stops at the end of a value, so the text is parsed as the first
     of two elements: text behind the value would stand in the second one's way.
+    The second is a hash of the text, which no text can bring along itself.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    alone = (F.try_variant_get(pair, "$[1]", "string") == "0") & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    alone = (F.try_variant_get(pair, "$[1]", "bigint") == mark) & F.try_variant_get(pair, "$[2]", "variant").isNull()
     return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
 
 
@@ -84,18 +88,42 @@ def epoch_ms_to_second(ms: Column) -> Column:
 
 
 def price_units(price: Column, scale: int = PRICE_SCALE) -> Column:
-    """A price as a whole number of ``10**-scale`` units; null for prices of a billion and more, whose sum could overflow."""
-    return F.when(F.abs(price) < 1e9, F.round(price * F.lit(float(10 ** scale)))).try_cast("bigint")
+    """A price as a whole number of ``10**-scale`` units; null if it isn't one, or a billion and more, whose sum could overflow."""
+    factor = F.lit(float(10 ** scale))
+    units = F.round(price * factor)
+    return F.when((F.abs(price) < 1e9) & (units / factor == price), units).try_cast("bigint")
+
+
+def price_sums(price: Column, scale: int = PRICE_SCALE) -> dict[str, Column]:
+    """Aggregates from which :func:`exact_mean` gets a mean price; each can be summed again over parts of a group.
+
+    Usual prices add up as whole numbers. Very small and large ones add up as
+    decimals, and those that no decimal holds (from 1e17 on) as doubles.
+    """
+    whole = price_units(price, scale)
+    near = F.abs(price) < 1e17
+    return {"_units": F.try_sum(whole),
+            "_decimals": F.try_sum(F.when(whole.isNull() & near, price).try_cast("decimal(38,18)")),
+            "_doubles": F.sum(F.when(~near, price))}
+
+
+def summed_again() -> dict[str, Column]:
+    """Sums over the parts of a group, whose columns have the names that :func:`price_sums` gives."""
+    return {name: F.try_sum(name) for name in ("_units", "_decimals", "_doubles")}
 
 
-def exact_mean(units_sum: Column, count: Column, scale: int = PRICE_SCALE) -> Column:
-    """The mean price from a sum of price units and a count, rounded once.
+def exact_mean(sums: dict[str, Column], count: Column, scale: int = PRICE_SCALE) -> Column:
+    """The mean price from the sums of :func:`price_sums` and a count, rounded once.
 
-    Both operands are exact integers, so the single division gives the
-    double nearest the true mean: three ticks at 0.10 average to exactly 0.1,
-    which a running double sum does not.
+    Operands are exact, so the single division gives the double nearest the
+    true mean: three ticks at 0.10 average to exactly 0.1, which a running
+    double sum does not.
     """
-    return units_sum.cast("double") / (count.cast("double") * F.lit(float(10 ** scale)))
+    units, decimals, doubles = sums["_units"], sums["_decimals"], sums["_doubles"]
+    exact = (F.coalesce(units, F.lit(0)) * F.lit(Decimal(10) ** -scale)).cast("decimal(24,6)") + decimals.cast("decimal(36,18)")
+    return (F.when(doubles.isNotNull(), (F.coalesce(units / F.lit(float(10 ** scale)), F.lit(0.0)) + F.coalesce(decimals.cast("double"), F.lit(0.0)) + doubles) / count)
+            .when(decimals.isNotNull(), (exact / count).cast("double"))
+            .otherwise(units.cast("double") / (count.cast("double") * F.lit(float(10 ** scale)))))
 
 
 def direction(value: Column, reference: Column) -> Column:

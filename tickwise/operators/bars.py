@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.columns import PRICE_SCALE, exact_mean, interval_micros, price_units
+from tickwise.functions.columns import PRICE_SCALE, exact_mean, interval_micros, price_sums, summed_again
 
 BAR_COLUMNS = ("symbol", "window_start", "window_end", "avg_price", "max_price",
                "min_price", "total_volume", "trade_count", "ma_5min")
@@ -19,10 +19,9 @@ BAR_COLUMNS = ("symbol", "window_start", "window_end", "avg_price", "max_price",
 
 def bar_measures(price: str = "price", volume: str = "volume", scale: int = PRICE_SCALE) -> list:
     """Aggregates of one bar: exact mean, high, low, volume sum and tick count."""
-    units = F.try_sum(price_units(F.col(price), scale))
     count = F.count(price)
     return [
-        exact_mean(units, count, scale).alias("avg_price"),
+        exact_mean(price_sums(F.col(price), scale), count, scale).alias("avg_price"),
         F.max(price).alias("max_price"),
         F.min(price).alias("min_price"),
         F.sum(volume).alias("total_volume"),
@@ -57,7 +56,7 @@ def sliding_bars(ticks: DataFrame, size: str = "5 minutes", slide: str = "1 minu
                         "avg_price", "max_price", "min_price", "total_volume", "trade_count",
                         F.col("avg_price").alias("ma_5min")))
     per_slide = (ticks.groupBy("symbol", F.window(time_col, slide).start.alias("_slot"))
-                 .agg(F.try_sum(price_units(F.col("price"), scale)).alias("_u"),
+                 .agg(*[c.alias(name) for name, c in price_sums(F.col("price"), scale).items()],
                       F.count("price").alias("_n"), F.max("price").alias("_hi"),
                       F.min("price").alias("_lo"), F.sum("volume").alias("_v")))
     slide_s = slide_us // 1_000_000
@@ -65,7 +64,7 @@ def sliding_bars(ticks: DataFrame, size: str = "5 minutes", slide: str = "1 minu
     spread = (per_slide.withColumn("_off", F.explode(offsets))
               .withColumn("window_start", F.col("_slot") - F.make_dt_interval(secs=F.col("_off"))))
     return (spread.groupBy("symbol", "window_start")
-            .agg(exact_mean(F.sum("_u"), F.sum("_n"), scale).alias("avg_price"),
+            .agg(exact_mean(summed_again(), F.sum("_n"), scale).alias("avg_price"),
                  F.max("_hi").alias("max_price"), F.min("_lo").alias("min_price"),
                  F.sum("_v").alias("total_volume"), F.sum("_n").alias("trade_count"))
             .select("symbol", "window_start",

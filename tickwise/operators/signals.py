@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.columns import NEUTRAL, PRICE_SCALE, direction, exact_mean, interval_micros, price_units
+from tickwise.functions.columns import NEUTRAL, PRICE_SCALE, direction, exact_mean, interval_micros, price_sums, summed_again
 from tickwise.operators.ordering import with_previous
 
 # Alert type names of the rule alerts.
@@ -32,7 +32,7 @@ def minute_summary(ticks: DataFrame, size: str = "1 minute", time_col: str = "ti
     the shuffle. A struct ordering key would instead force a sort-based
     aggregate over every tick. Streams keep the single-step form.
     """
-    units = F.try_sum(price_units(F.col("price"), scale))
+    sums = price_sums(F.col("price"), scale)
     count = F.count("price")
     window = F.window(time_col, size)
     window_seconds = (interval_micros(size) or 0) // 1_000_000
@@ -41,7 +41,7 @@ def minute_summary(ticks: DataFrame, size: str = "1 minute", time_col: str = "ti
     if not split:
         summary = (ticks.groupBy("symbol", window.alias("window"))
                    .agg(F.max_by("price", F.struct(*order)).alias("current_price"),
-                        exact_mean(units, count, scale).alias("window_avg"),
+                        exact_mean(sums, count, scale).alias("window_avg"),
                         count.alias("tick_count")))
     else:
         sec_bits = max(1, (window_seconds - 1).bit_length())
@@ -50,12 +50,13 @@ def minute_summary(ticks: DataFrame, size: str = "1 minute", time_col: str = "ti
         in_part = pack_order(second, F.col("offset"), 63 - sec_bits - 1)
         per_part = (ticks.groupBy("symbol", window.alias("window"), "partition")
                     .agg(F.max_by("price", in_part).alias("_last"),
-                         F.max(in_part).alias("_key"), units.alias("_u"), count.alias("_n")))
+                         F.max(in_part).alias("_key"), *[c.alias(name) for name, c in sums.items()],
+                         count.alias("_n")))
         last_second = F.shiftright(F.col("_key"), 63 - sec_bits - 1)
         across = pack_order(last_second, F.col("partition").cast("long") + F.lit(2 ** 31), 32)
         summary = (per_part.groupBy("symbol", "window")
                    .agg(F.max_by("_last", across).alias("current_price"),
-                        exact_mean(F.sum("_u"), F.sum("_n"), scale).alias("window_avg"),
+                        exact_mean(summed_again(), F.sum("_n"), scale).alias("window_avg"),
                         F.sum("_n").alias("tick_count")))
     return summary.select("symbol", F.col("window.start").alias("timestamp"),
                           "current_price", "window_avg", "tick_count")
