@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwise.session import work_path
+
 
 def latest_per_key(df: DataFrame, key: str | list[str], order: list[str]) -> DataFrame:
     """The row with the greatest ``order`` tuple per key (``DISTINCT ON`` newest first).
@@ -52,3 +54,21 @@ def with_previous(df: DataFrame, key: str, order: list[str], carry: dict[str, st
     for new in carry:
         out = out.withColumn(new, F.when(F.col("_first"), F.col("_prev")[new]).otherwise(F.col(new)))
     return out.select(*[c for c in df.columns if c != bucket_name and c not in carry], *carry)
+
+
+def with_row_numbers(df: DataFrame, order: list[str | Column], name: str = "row_number") -> DataFrame:
+    """Number all rows from 0 in ``order``, which must tell any two rows apart.
+
+    Rows are dealt to tasks by ranges of the order, and stored with their place
+    in their range. A row's number is that place plus the sizes of the ranges
+    before it, which are one small row per task. Nothing is ordered in one task
+    but these sizes.
+    """
+    spark, path = df.sparkSession, work_path(df.sparkSession, "row_numbers")
+    # The id holds the range in its upper bits and the place in the range in the lower 33.
+    df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()).write.parquet(path)
+    stored = spark.read.parquet(path)
+    ranges = stored.groupBy(F.shiftright("_at", 33).alias("_range")).agg(F.count(F.lit(1)).alias("_rows"))
+    before = ranges.select("_range", (F.sum("_rows").over(Window.orderBy("_range")) - F.col("_rows")).alias("_before"))
+    return (stored.withColumn("_range", F.shiftright("_at", 33)).join(F.broadcast(before), "_range")
+            .withColumn(name, F.col("_before") + F.col("_at").bitwiseAND((1 << 33) - 1)).drop("_range", "_at", "_before"))

@@ -55,20 +55,21 @@ def with_day(df: DataFrame, time_col: str, day_col: str = "dt") -> DataFrame:
 
 def write_partitioned(df: DataFrame, path: str, time_col: str, day_col: str = "dt",
                       cluster: tuple[str, ...] = ("symbol",), order: tuple[str, ...] | None = None,
-                      mode: str = "overwrite", compression: str = "zstd") -> None:
+                      mode: str = "overwrite", compression: str = "zstd", within: tuple[str, ...] = ()) -> None:
     """Write ``df`` as Parquet partitioned by day, rows clustered by symbol and time.
 
     Rows are range-partitioned on (day, symbol, time) so each task writes few
     day folders, and sorted inside the task so Parquet min/max statistics on
     symbol and time let readers skip row groups. Dynamic partition overwrite
     replaces only the days present in ``df``, which makes reruns idempotent.
+    Columns in ``within`` divide the days further; then only those parts are replaced.
     """
     dated = with_day(df, time_col, day_col) if day_col not in df.columns else df
     order = order or (time_col,)
     (dated.repartitionByRange(day_col, *cluster, *order)
      .sortWithinPartitions(day_col, *cluster, *order)
      .write.mode(mode).option("compression", compression).option("partitionOverwriteMode", "dynamic")
-     .partitionBy(day_col).parquet(path))
+     .partitionBy(day_col, *within).parquet(path))
 
 
 def read_range(spark: SparkSession, path: str, time_col: str, start: str, end: str,

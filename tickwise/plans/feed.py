@@ -145,19 +145,22 @@ SELECT source, reason, date_trunc('hour', seen) AS hour, count(*) AS rejects
 FROM rejects GROUP BY 1, 2, 3"""
 
 
-def feed_to_tick_messages(spark: SparkSession, base: str, partitions: int = 12) -> DataFrame:
+def feed_to_tick_messages(spark: SparkSession, base: str) -> DataFrame:
     """Feed frames to tick messages keyed by symbol, with unusable frames and events quarantined.
 
-    Frames are read with a declared schema. Messages are published as an
-    offline topic of ``partitions`` key-hashed partitions; rejects go to a
+    Frames are read with a declared schema and parsed once. Messages are
+    published as a topic that all tick jobs can read; rejects go to a
     quarantine table. Returns the published messages.
     """
     from tickwise.sources.streams import FEED_FRAME_SCHEMA
+    from tickwise.sources.topic import publish
 
     use_utc(spark)
     root = work_path(spark, "feed_to_tick_messages")
     raw = spark.read.schema(FEED_FRAME_SCHEMA).parquet(f"{base.rstrip('/')}/feed_frames.parquet")
-    FD.feed_rejects(raw).write.mode("overwrite").parquet(f"{root}/quarantine")
-    FD.publish_keyed(FD.encode_messages(FD.normalize(raw)), f"{root}/tick_messages", partitions)
-    return spark.read.parquet(f"{root}/tick_messages").select(
-        "frame_id", "pos", "key", "symbol", "price", "volume", "timestamp", "value")
+    keep = ("frame_id", "received_at")
+    checked = FD.checked_events(spread(raw), keep).persist()
+    FD.unusable_events(checked).write.parquet(f"{root}/quarantine")
+    publish(FD.topic_messages(FD.usable_ticks(checked, keep)), f"{root}/tick_messages", f"{root}/offsets")
+    checked.unpersist()
+    return FD.read_messages(spark.read.parquet(f"{root}/tick_messages"))

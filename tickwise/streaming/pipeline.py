@@ -72,10 +72,10 @@ def breakout_stream(ticks: DataFrame, settings: StreamSettings) -> DataFrame:
 
 def start_batches(stream: DataFrame, sink: str, checkpoint: str, name: str, trigger: dict,
                   mode: str = "append", on_written=None, preview_rows: int = 0,
-                  partitions: int | None = None) -> StreamingQuery:
+                  partitions: int | None = None, day_of: str | None = None) -> StreamingQuery:
     """Start ``stream`` into a replay-safe batch sink (see :func:`batch_writer`)."""
     writer = (stream.writeStream.queryName(name).outputMode(mode)
-              .foreachBatch(batch_writer(sink, on_written=on_written, preview_rows=preview_rows))
+              .foreachBatch(batch_writer(sink, day_of, on_written=on_written, preview_rows=preview_rows))
               .option("checkpointLocation", checkpoint).trigger(**trigger))
     with state_partitions(stream.sparkSession, partitions):
         return writer.start()
