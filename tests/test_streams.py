@@ -10,7 +10,7 @@ from tickwise.session import read_table, work_path
 from tickwise.sources import files, replay
 from tickwise.sources.streams import STORED_BAR_SCHEMA, read_batches, read_file_stream
 from tickwise.streaming import pipeline as P
-from tickwise.streaming.rules import rule_alert_stream
+from tickwise.streaming import rules
 
 
 def test_rule_alerts_keep_state_across_batches_and_restarts(spark, data_root):
@@ -26,8 +26,7 @@ def test_rule_alerts_keep_state_across_batches_and_restarts(spark, data_root):
 
     def run():
         stream = read_file_stream(spark, f"{root}/source", STORED_BAR_SCHEMA, max_files_per_trigger=1)
-        q = P.start_batches(rule_alert_stream(stream), f"{root}/alerts", f"{root}/checkpoint",
-                            "rules", {"availableNow": True})
+        q = rules.start_rule_alerts(stream, f"{root}/alerts", f"{root}/state", f"{root}/checkpoint", "rules", {"availableNow": True})
         P.run_together(spark, [q])
 
     for name in slices[:2]:
@@ -41,6 +40,16 @@ def test_rule_alerts_keep_state_across_batches_and_restarts(spark, data_root):
     assert same_rows(spark_rows(got), want) == ""
 
 
+def test_rule_alerts_of_small_parts_are_those_of_one(spark, data_root):
+    """Parts of a few rows, so that symbols cross many of them, give the alerts of one part."""
+    bars = read_table(spark, os.path.join(data_root, "sf0.01"), "stock_aggregates")
+    root = work_path(spark, "rule_parts")
+    for part_rows in (7, 10**9):
+        rules.rule_alert_writer(f"{root}/{part_rows}", f"{root}/state-{part_rows}", part_rows=part_rows)(bars, 0)
+    small, whole = (read_batches(spark, f"{root}/{n}") for n in (7, 10**9))
+    assert small.count() == whole.count() > 100 and small.exceptAll(whole).count() == 0
+
+
 def test_bar_stream_reads_part_files_and_goes_on_after_a_relaunch(spark, data_root):
     from tickwise.plans.streams import stream_ticks_to_bars
 

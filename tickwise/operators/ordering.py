@@ -56,6 +56,19 @@ def with_previous(df: DataFrame, key: str, order: list[str], carry: dict[str, st
     return out.select(*[c for c in df.columns if c != bucket_name and c not in carry], *carry)
 
 
+def with_running_max(df: DataFrame, key: str, order: list[str], column: str, bucket: Column, name: str) -> DataFrame:
+    """Add the greatest ``column`` among the rows before each row in its key's order; null for the first.
+
+    Work is split by ``(key, bucket)`` as in :func:`with_previous`.
+    """
+    df = df.withColumn("_bucket", bucket)
+    inside = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    handoff = df.groupBy(key, "_bucket").agg(F.max(column).alias("_max")).select(key, "_bucket", F.max("_max").over(earlier).alias("_before"))
+    return (df.withColumn(name, F.max(column).over(inside)).join(handoff, [key, "_bucket"], "left")
+            .withColumn(name, F.greatest(name, "_before")).drop("_bucket", "_before"))
+
+
 def with_row_numbers(df: DataFrame, order: list[str | Column], name: str = "row_number") -> DataFrame:
     """Number all rows from 0 in ``order``, which must tell any two rows apart.
 

@@ -6,94 +6,74 @@ the newest bar already accepted, which ignores re-inserted and late bars.
 Each accepted bar is compared with the symbol's previously accepted bar for
 golden and death crosses, and checked for high volume.
 
-Spark's ``lag`` is not available on streams, so the previous bar is kept as
-per-symbol state with ``applyInPandasWithState``. Within a micro-batch a
-symbol's bars are sorted by arrival and handled with vectorised numpy, so
-the result does not depend on where micro-batch boundaries fall. One
-symbol's rows of one micro-batch are held together; cap the micro-batch
-size (``maxFilesPerTrigger``) so a busy symbol's share fits a task.
+A micro-batch is numbered in arrival order and cut into parts of equal size.
+Inside a part, windows find what came before a row; from part to part and from
+one micro-batch to the next, one small row per symbol is handed on. So neither a
+busy symbol nor a backfill that arrives at once lands in one task, and the
+result does not depend on where micro-batches end.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tickwise.operators.signals import DEATH_CROSS, GOLDEN_CROSS, HIGH_VOLUME, VOLUME_THRESHOLD
+from tickwise.operators.ordering import with_previous, with_row_numbers, with_running_max
+from tickwise.operators.signals import VOLUME_THRESHOLD, rule_alerts
+from tickwise.sources import files
+from tickwise.sources.streams import batch_writer
 
-ALERT_SCHEMA = "symbol string, type string, price double, timestamp timestamp"
-STATE_SCHEMA = "window_start timestamp, avg_price double, ma_5min double"
-_INPUT = ["symbol", "window_start", "avg_price", "ma_5min", "total_volume", "created_at", "id"]
+STATE_TYPES = "symbol string, window_start timestamp, avg_price double, ma_5min double"
+#: Rows that windows look at together.
+PART_ROWS = 50_000
 
 
-def evaluate_rules(rows: pd.DataFrame, last: tuple | None, threshold: int = VOLUME_THRESHOLD
-                   ) -> tuple[pd.DataFrame, tuple | None]:
-    """Alerts of one symbol's newly arrived bars, given the last accepted bar.
+def accepted_bars(bars: DataFrame, state: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
+    """The bars of one micro-batch that are newer than all before them, with the price and mean of the last one accepted.
 
-    Returns the alerts and the new last accepted bar. Pure pandas/numpy, so it
-    is also usable on its own for a batch of bars already in arrival order.
+    ``state`` has the last accepted bar of each symbol in earlier micro-batches.
     """
-    rows = rows.assign(_late=rows["created_at"].isna()).sort_values(
-        ["_late", "created_at", "id"], kind="mergesort")
-    ws = rows["window_start"].to_numpy(dtype="datetime64[us]")
-    seen = np.maximum.accumulate(ws)
-    before = np.empty_like(seen)
-    if len(ws):
-        before[1:] = seen[:-1]
-        before[0] = np.datetime64("NaT")
-    floor = np.datetime64(last[0], "us") if last is not None else None
-    if floor is not None:
-        before = np.where(np.isnat(before), floor, np.maximum(before, floor))
-    accepted = rows[np.isnat(before) | (ws > before)]
-    if accepted.empty:
-        return pd.DataFrame(columns=["symbol", "type", "price", "timestamp"]), last
-
-    price = accepted["avg_price"].to_numpy(dtype=float)
-    ma = accepted["ma_5min"].to_numpy(dtype=float)
-    prev_price = np.roll(price, 1)
-    prev_ma = np.roll(ma, 1)
-    has_prev = np.ones(len(price), dtype=bool)
-    if last is None:
-        has_prev[0] = False
-    else:
-        prev_price[0], prev_ma[0] = last[1], last[2]
-    golden = has_prev & (prev_price <= prev_ma) & (price > ma)
-    death = has_prev & (prev_price >= prev_ma) & (price < ma)
-    volume = accepted["total_volume"].to_numpy() > threshold
-
-    parts = []
-    for kind, mask in ((GOLDEN_CROSS, golden), (DEATH_CROSS, death), (HIGH_VOLUME, volume)):
-        hit = accepted[mask]
-        parts.append(pd.DataFrame({"symbol": hit["symbol"], "type": kind,
-                                   "price": hit["avg_price"], "timestamp": hit["window_start"]}))
-    tail = accepted.iloc[-1]
-    return pd.concat(parts, ignore_index=True), (tail["window_start"], tail["avg_price"],
-                                                 tail["ma_5min"])
-
-
-def _rule_state(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-                ) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(chunks), ignore_index=True)
-    last = state.get if state.exists else None
-    alerts, new_last = evaluate_rules(rows, last)
-    if new_last is not None:
-        state.update(new_last)
-    yield alerts
-
-
-def rule_alert_stream(bars: DataFrame) -> DataFrame:
-    """Golden-cross, death-cross and high-volume alerts of a stream of stored bars.
-
-    The state function is shipped to the Python workers by value, so the
-    workers need numpy and pandas but not this package.
+    columns = ["id", "symbol", "window_start", "avg_price", "ma_5min", "total_volume"]
+    arrival = ["symbol", F.col("created_at").isNull(), "created_at", "id"]
+    rows = with_row_numbers(bars.select(*columns, "created_at"), arrival, "_number")
+    part = F.floor(F.col("_number") / part_rows)
+    before = state.select("symbol", *[F.col(c).alias(f"_state_{c}") for c in state.columns[1:]])
+    seen = with_running_max(rows, "symbol", ["_number"], "window_start", part, "_seen").join(before, "symbol", "left")
+    newest = F.greatest("_seen", "_state_window_start")  # ignores nulls
+    accepted = seen.where(newest.isNull() | (F.col("window_start") > newest))
+    previous = with_previous(accepted, "symbol", ["_number"], {"prev_price": "avg_price", "prev_ma": "ma_5min"}, part)
+    return previous.select(*columns, F.coalesce("prev_price", "_state_avg_price").alias("prev_price"),
+                           F.coalesce("prev_ma", "_state_ma_5min").alias("prev_ma"))
+
+
+def rule_alert_writer(sink: str, state: str, threshold: int = VOLUME_THRESHOLD, part_rows: int = PART_ROWS) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that writes each micro-batch's alerts, and the last accepted bars after it.
+
+    A micro-batch that runs again starts from the state before it and replaces what it wrote.
     """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return (bars.select(*_INPUT).groupBy("symbol")
-            .applyInPandasWithState(_rule_state, ALERT_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
+    write_alerts = batch_writer(sink)
+    made: list[int] = []
+
+    def write(bars: DataFrame, batch_id: int) -> None:
+        spark = bars.sparkSession
+        earlier = [n for n in (int(d.split("=")[1]) for d in files.list_dirs(spark, state)) if n < batch_id]
+        last = spark.read.parquet(f"{state}/batch_id={max(earlier)}") if earlier else spark.createDataFrame([], STATE_TYPES)
+        accepted = accepted_bars(bars, last, part_rows).persist()
+        write_alerts(rule_alerts(accepted, threshold), batch_id)
+        newest = last.unionByName(accepted.select(*last.columns)).groupBy("symbol").agg(F.max(F.struct(*last.columns[1:])).alias("bar"))
+        newest.select("symbol", "bar.*").write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
+        accepted.unpersist()
+        # A restart needs the state before the last micro-batch; older ones that this run made can go.
+        made.append(batch_id)
+        while len(made) > 3:
+            files.remove(spark, f"{state}/batch_id={made.pop(0)}")
+    return write
+
+
+def start_rule_alerts(bars: DataFrame, sink: str, state: str, checkpoint: str, name: str, trigger: dict) -> StreamingQuery:
+    """Start golden-cross, death-cross and high-volume alerts on a stream of stored bars."""
+    return (bars.writeStream.queryName(name).foreachBatch(rule_alert_writer(sink, state))
+            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
