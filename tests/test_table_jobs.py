@@ -4,11 +4,13 @@ import glob
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tickwise.operators.storage import read_range, write_partitioned
 from tickwise.plans import jobs
 from tickwise.session import read_table, work_path
+from tickwise.sources import files, versions
 
 
 def _local(path):
@@ -39,23 +41,72 @@ def test_range_read_prunes_days(spark, data_root):
 
 def test_compaction_rewrites_only_old_days(spark, data_root):
     base = os.path.join(data_root, "sf0.01")
-    before = set(glob.glob(_local(spark.sparkContext.getCheckpointDir()) + "/work/stock_aggregates/*"))
-    rows = jobs.cold_bar_compaction(spark, base)
+    table = work_path(spark, "compaction_test")
+    versions.write_days(read_table(spark, base, "stock_aggregates"), table, "window_start", clustered=False, compression="snappy")
+    rows = jobs.cold_bar_compaction(spark, base, table=table)
     assert rows.count() == read_table(spark, base, "stock_aggregates").count()
-    table = [t for t in glob.glob(_local(spark.sparkContext.getCheckpointDir())
-                                   + "/work/stock_aggregates/*") if t not in before][0]
-    for day in glob.glob(f"{table}/dt=*"):
-        codecs = {pq.ParquetFile(f).metadata.row_group(0).column(0).compression
-                  for f in glob.glob(f"{day}/*.parquet")}
-        old = os.path.basename(day)[3:] < "2025-05-26"
+    days = versions.days_of(spark, table)
+    assert len(days) > 20
+    for day, folder in days.items():
+        found = glob.glob(f"{_local(table)}/data/{folder}/*.parquet")
+        codecs = {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in found}
+        old = day[3:] < "2025-05-26"
         assert codecs == ({"ZSTD"} if old else {"SNAPPY"}), day
         if old:
-            for f in glob.glob(f"{day}/*.parquet"):
+            for f in found:
                 t = pq.read_table(f, columns=["symbol", "window_start"]).to_pandas()
                 assert t.equals(t.sort_values(["symbol", "window_start"], kind="stable")
                                 .reset_index(drop=True))
 
 
+def test_readers_see_whole_days_at_every_step(spark, data_root, monkeypatch):
+    """Read the table before each step of a replacement, also one that is lost before its last step."""
+    bars = read_table(spark, os.path.join(data_root, "sf0.001"), "stock_aggregates")
+    table = work_path(spark, "versions_test")
+    versions.write_days(bars, table, "window_start")
+    whole, clean = bars.count(), bars.dropDuplicates(["symbol", "window_start"]).count()
+    assert clean < whole
+    seen = []
+
+    def watched(step):
+        def run(*args, **kwargs):
+            seen.append(versions.read_days(spark, table).count())
+            return step(*args, **kwargs)
+        return run
+
+    class Lost(RuntimeError):
+        pass
+
+    def lose(*args):
+        raise Lost
+
+    monkeypatch.setattr(versions, "write_partitioned", watched(versions.write_partitioned))
+    with monkeypatch.context() as lost:  # a made-up crash just before the switch
+        lost.setattr(files, "rename", lose)
+        with pytest.raises(Lost):
+            jobs.stored_bar_dedup(spark, os.path.join(data_root, "sf0.001"), table)
+    assert versions.read_days(spark, table).count() == whole
+    monkeypatch.setattr(files, "rename", watched(files.rename))
+    old = versions.read_days(spark, table)
+    assert jobs.stored_bar_dedup(spark, os.path.join(data_root, "sf0.001"), table).count() == clean
+    assert set(seen) == {whole} and len(seen) == 3 and old.count() == whole
+    day = min(versions.days_of(spark, table))[3:]
+    versions.write_days(bars.limit(0), table, "window_start", days=[day])
+    left = versions.read_days(spark, table)
+    assert left.where(F.col("dt") == day).count() == 0 < left.count() < clean
+    versions.write_days(bars.limit(0), table, "window_start")
+    assert versions.read_days(spark, table).count() == 0
+
+
+def test_a_change_under_a_running_job_is_not_lost(spark):
+    table = work_path(spark, "conflict_test")
+    files.publish_text(spark, f"{table}/versions/000000001.json", "{}")
+    with pytest.raises(FileExistsError):
+        files.publish_text(spark, f"{table}/versions/000000001.json", "other")
+    assert files.read_text(spark, f"{table}/versions/000000001.json") == "{}"
+    assert files.list_files(spark, f"{table}/versions") == ["000000001.json"]
+
+
 def test_rollup_refresh_rewrites_only_touched_days(spark, data_root):
     from tickwise.operators import maintenance as M
 

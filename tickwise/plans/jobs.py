@@ -3,6 +3,8 @@ work area and returns the rows it stored, read back."""
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tickwise.operators import storage as ST
 from tickwise.operators.serving import dedup_latest_insert
 from tickwise.plans.ticks import SLIDING_BARS_SQL
 from tickwise.sources import files
+from tickwise.sources import versions as V
 from tickwise.session import read_table, shared_dir, spread, use_utc, work_path
 
 BAR_TABLE_COLUMNS = ("id", "symbol", "window_start", "window_end", "avg_price", "max_price",
@@ -56,21 +59,26 @@ def _bars(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "stock_aggregates")
 
 
-def stored_bar_dedup(spark: SparkSession, base: str) -> DataFrame:
-    """Replace the stored bars by one row per symbol and window: the newest insert."""
-    out = work_path(spark, "stock_aggregates")
-    clean = dedup_latest_insert(_bars(spark, base), ["symbol", "window_start"])
-    ST.write_partitioned(clean, out, "window_start")
-    return spark.read.parquet(out).select(*BAR_TABLE_COLUMNS)
+def _deduplicated(stored: DataFrame, job: str, key: list[str], time_col: str, table: str | None) -> DataFrame:
+    """Replace a versioned table by its newest inserts; without ``table``, one that holds ``stored`` is made first."""
+    spark = stored.sparkSession
+    if table is None:
+        table = work_path(spark, job)
+        V.write_days(stored, table, time_col, clustered=False)
+    V.write_days(dedup_latest_insert(V.read_days(spark, table), key), table, time_col)
+    return V.read_days(spark, table).select(*stored.columns)
+
+
+def stored_bar_dedup(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """Replace the stored bars by one row per symbol and window, the newest insert, in one step for readers."""
+    return _deduplicated(_bars(spark, base).select(*BAR_TABLE_COLUMNS), "stock_aggregates", ["symbol", "window_start"], "window_start", table)
 
 
-def stored_alert_dedup(spark: SparkSession, base: str) -> DataFrame:
-    """Replace the stored alerts by one row per symbol and minute: the newest insert."""
+def stored_alert_dedup(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """Replace the stored alerts by one row per symbol and minute, the newest insert, in one step for readers."""
     use_utc(spark)
-    out = work_path(spark, "breakout_alerts")
-    clean = dedup_latest_insert(read_table(spark, base, "breakout_alerts"), ["symbol", "timestamp"])
-    ST.write_partitioned(clean, out, "timestamp")
-    return spark.read.parquet(out).select(*ALERT_TABLE_COLUMNS)
+    alerts = read_table(spark, base, "breakout_alerts").select(*ALERT_TABLE_COLUMNS)
+    return _deduplicated(alerts, "breakout_alerts", ["symbol", "timestamp"], "timestamp", table)
 
 
 def bars_partitioned_write(spark: SparkSession, base: str) -> DataFrame:
@@ -89,8 +97,10 @@ def table_contract(spark: SparkSession, base: str) -> DataFrame:
     ST.write_partitioned(checked.filter(F.col("status") == "valid").drop("status"),
                          f"{out}/valid", "window_start")
     checked.filter(F.col("status") != "valid").write.mode("overwrite").parquet(f"{out}/rejects")
-    result = checked.select("symbol", "window_start", "status")
-    return result
+    checked.unpersist()
+    valid, rejects = (spark.read.schema("symbol string, window_start timestamp, status string").parquet(f"{out}/{part}")
+                      .select("symbol", "window_start", F.coalesce("status", F.lit("valid")).alias("status")) for part in ("valid", "rejects"))
+    return valid.unionByName(rejects)
 
 
 def bars_idempotent_append(spark: SparkSession, base: str) -> DataFrame:
@@ -191,37 +201,20 @@ def bar_retention(spark: SparkSession, base: str, as_of: str = "2025-06-02 00:00
 
 
 def cold_bar_compaction(spark: SparkSession, base: str, as_of: str = "2025-06-02 00:00:00",
-                        older_than_days: int = 7) -> DataFrame:
-    """Rewrite day folders older than ``older_than_days`` as zstd files clustered by
-    symbol and time; newer days stay as they are and no row changes.
+                        older_than_days: int = 7, table: str | None = None) -> DataFrame:
+    """Rewrite days older than ``older_than_days`` as zstd files clustered by symbol and time.
 
-    Each old day is rewritten into a staging folder first, then swapped in
-    with two renames, so a reader sees either the old or the new files of a
-    day, never a half-written day.
+    Newer days stay as they are and no row changes. All rewritten days take the
+    place of the old ones in one step, so a reader always sees every day whole.
+    Without ``table``, a versioned table with the stored bars is made first.
     """
-    bars = _bars(spark, base)
-    table = work_path(spark, "stock_aggregates")
-    # The hot layout: as a streaming writer leaves it, snappy and unsorted.
-    (bars.withColumn("dt", F.to_date("window_start")).write.mode("overwrite")
-     .option("compression", "snappy").partitionBy("dt").parquet(table))
-    cut = spark.range(1).select(F.date_sub(F.to_date(F.to_timestamp(F.lit(as_of))), older_than_days)
-                                .cast("string")).first()[0]
-    cold = sorted(n for n in files.list_dirs(spark, table)
-                  if n.startswith("dt=") and n[3:] < cut and n[3:] != "__HIVE_DEFAULT_PARTITION__")
+    bars = _bars(spark, base).select(*BAR_TABLE_COLUMNS)
+    if table is None:
+        table = work_path(spark, "stock_aggregates")
+        # The hot layout: as a streaming writer leaves it, snappy and unsorted.
+        V.write_days(bars, table, "window_start", clustered=False, compression="snappy")
+    cut = (datetime.fromisoformat(as_of) - timedelta(days=older_than_days)).date().isoformat()
+    cold = sorted(day[3:] for day in V.days_of(spark, table) if day[3:] < cut)
     if cold:
-        staging = work_path(spark, "compaction_staging")
-        days = [n[3:] for n in cold]
-        old = spark.read.parquet(table).filter(F.col("dt").cast("string").isin(days))
-        (old.repartitionByRange("dt", "symbol", "window_start")
-         .sortWithinPartitions("dt", "symbol", "window_start")
-         .write.mode("overwrite").option("compression", "zstd").partitionBy("dt").parquet(staging))
-        retired = work_path(spark, "compaction_retired")
-        for name in cold:
-            # Readers skip hidden folders, so the rewritten day waits inside the table
-            # and the swap is two renames within one folder.
-            files.rename(spark, f"{staging}/{name}", f"{table}/.{name}")
-            files.rename(spark, f"{table}/{name}", f"{retired}/{name}")
-            files.rename(spark, f"{table}/.{name}", f"{table}/{name}")
-        files.remove(spark, retired)
-        files.remove(spark, staging)
-    return spark.read.parquet(table).select(*BAR_TABLE_COLUMNS)
+        V.write_days(V.read_days(spark, table).filter(F.col("dt") < F.lit(cut).cast("date")), table, "window_start", days=cold)
+    return V.read_days(spark, table).select(*BAR_TABLE_COLUMNS)
