@@ -121,8 +121,8 @@ def high_volume(bars: DataFrame, threshold: int = VOLUME_THRESHOLD) -> DataFrame
     return bars.filter(F.col("total_volume") > F.lit(threshold))
 
 
-def rule_alerts(bars_prev: DataFrame, threshold: int = VOLUME_THRESHOLD) -> DataFrame:
-    """Golden, death and high-volume alerts as ``symbol, type, price, timestamp``.
+def rule_alerts(bars_prev: DataFrame, threshold: int = VOLUME_THRESHOLD, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Golden, death and high-volume alerts as ``symbol, type, price, timestamp``, after the columns in ``keep``.
 
     One bar can raise several types. A single pass tags each bar with the
     array of its types and explodes it, instead of a union of three scans.
@@ -132,7 +132,7 @@ def rule_alerts(bars_prev: DataFrame, threshold: int = VOLUME_THRESHOLD) -> Data
         F.when(death_condition(), F.lit(DEATH_CROSS)),
         F.when(F.col("total_volume") > F.lit(threshold), F.lit(HIGH_VOLUME))),
         lambda t: t.isNotNull())
-    return (bars_prev.select("symbol", F.explode(types).alias("type"),
+    return (bars_prev.select(*keep, "symbol", F.explode(types).alias("type"),
                              F.col("avg_price").alias("price"),
                              F.col("window_start").alias("timestamp")))
 

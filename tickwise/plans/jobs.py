@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import bars as B
 from tickwise.operators import decode as D
+from tickwise.operators import late as L
 from tickwise.operators import maintenance as M
 from tickwise.operators import signals as S
 from tickwise.operators import storage as ST
 from tickwise.operators.serving import dedup_latest_insert
-from tickwise.plans.ticks import SLIDING_BARS_SQL
+from tickwise.plans.ticks import SLIDING_BARS_SQL, TICKS_CTE
 from tickwise.sources import files
 from tickwise.sources import versions as V
 from tickwise.session import read_table, shared_dir, spread, use_utc, work_path
@@ -218,3 +219,31 @@ def cold_bar_compaction(spark: SparkSession, base: str, as_of: str = "2025-06-02
     if cold:
         V.write_days(V.read_days(spark, table).filter(F.col("dt") < F.lit(cut).cast("date")), table, "window_start", days=cold)
     return V.read_days(spark, table).select(*BAR_TABLE_COLUMNS)
+
+
+def late_tick_repair(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """Store the bars of the ticks that came in time, then merge the late ones into the windows they belong to.
+
+    Only days with such windows are rewritten. With a ``table`` that an earlier
+    run made, only the repair runs. Returns the bars that hold late ticks.
+    """
+    use_utc(spark)
+    messages = spread(read_table(spark, base, "tick_messages")).withColumnRenamed("timestamp", "arrived_at")
+    sums = L.window_sums(D.decode_ticks(messages, keep=("arrived_at",))).persist()
+    if table is None:
+        table = work_path(spark, "repaired_bars")
+        V.write_days(L.merged_bars(sums.where("not late")), table, "window_start")
+    L.repair_bars(spark, table, sums.where("late"))
+    sums.unpersist()
+    return V.read_days(spark, table).where("late_count > 0").select(*L.BAR)
+
+
+LATE_TICK_REPAIR_SQL = f"""WITH {TICKS_CTE},
+spread AS (
+  SELECT t.*, time_bucket(INTERVAL 1 MINUTE, ts) - o.i * INTERVAL 1 MINUTE AS window_start
+  FROM ticks t CROSS JOIN (SELECT range AS i FROM range(5)) o
+)
+SELECT symbol, window_start, window_start + INTERVAL 5 MINUTE AS window_end,
+       sum(round(price * 100)::BIGINT) / (100.0 * count(price)) AS avg_price, max(price) AS max_price, min(price) AS min_price,
+       sum(volume) AS total_volume, count(*) AS trade_count, count(*) FILTER (WHERE broker_ts > window_start + INTERVAL 6 MINUTE) AS late_count
+FROM spread GROUP BY symbol, window_start HAVING late_count > 0"""
