@@ -1,5 +1,6 @@
 """Stateful streams across micro-batches and restarts."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -19,21 +20,19 @@ def test_rule_alerts_keep_state_across_batches_and_restarts(spark, data_root):
     # arrival order: insert time, rows without one last
     arriving = bars.withColumn("_arrival", F.coalesce("created_at", F.lit("9999-12-31").cast("timestamp")))
     root = work_path(spark, "rule_state_test")
-    replay.stage_slices(arriving, f"{root}/staged", time_col="_arrival", spacers=False,
+    replay.stage_slices(arriving, f"{root}/staged", time_col="_arrival",
                         boundaries=["2025-05-01 00:00:00", "2025-05-20 00:00:00"])
     slices = sorted(files.list_dirs(spark, f"{root}/staged"))
     assert len(slices) == 3
 
     def run():
-        stream = read_file_stream(spark, f"{root}/source", STORED_BAR_SCHEMA, max_files_per_trigger=1)
+        stream = read_file_stream(spark, f"{root}/source", STORED_BAR_SCHEMA)
         q = rules.start_rule_alerts(stream, f"{root}/alerts", f"{root}/state", f"{root}/checkpoint", "rules", {"availableNow": True})
         P.run_together(spark, [q])
 
-    for name in slices[:2]:
+    for name in slices:
         files.rename(spark, f"{root}/staged/{name}", f"{root}/source/{name}")
-    run()
-    files.rename(spark, f"{root}/staged/{slices[2]}", f"{root}/source/{slices[2]}")
-    run()
+        run()
     got = read_batches(spark, f"{root}/alerts").select("symbol", "type", "price", "timestamp")
     want = duck_rows(base, STREAM_RULE_ALERTS_SQL)
     assert len(want) > 100
@@ -63,7 +62,6 @@ def test_bar_stream_reads_part_files_and_goes_on_after_a_relaunch(spark, data_ro
 
 
 def test_late_feed_frames_are_published_once(spark):
-    import datetime as dt
 
     from tickwise.plans.streams import stream_feed_to_tick_messages
     from tickwise.sources.streams import FEED_FRAME_SCHEMA
@@ -114,10 +112,9 @@ def test_one_failing_query_stops_the_others(spark, data_root):
 
 
 def test_late_ticks_count_only_in_open_windows(spark):
-    import datetime as dt
     import json
 
-    from tickwise.plans.streams import _once, run_bar_stream, tick_stream
+    from tickwise.plans.streams import hourly_replay, late_tick_counts, run_bar_stream
 
     day = dt.datetime(2024, 1, 11)
     arrivals = [  # (batch, event time, price): batch 3 holds a partly late and a wholly late tick
@@ -133,13 +130,29 @@ def test_late_ticks_count_only_in_open_windows(spark):
         rows.append((b"AAA", value, "raw-trades", 0, i, day + dt.timedelta(hours=batch), 0))
     topic = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, "
                                         "offset bigint, timestamp timestamp, timestampType int")
-    root = work_path(spark, "late_fixture")
-    replay.stage_slices(topic, f"{root}/replay", slice_unit="hour")
-    P.run_together(spark, run_bar_stream(spark, tick_stream(spark, "", f"{root}/replay"), root,
-                                         _once(), with_rejects=False))
+    root, settings = work_path(spark, "late_fixture"), P.StreamSettings(trigger={"processingTime": "0 seconds"})
+    topic.repartition(3).write.parquet(f"{root}/base/tick_messages.parquet")
+    seen = hourly_replay(spark, f"{root}/base", root, lambda messages: run_bar_stream(spark, messages, root, settings, with_rejects=False)[0])
+    late = {r["slice"][-6:-4]: (r["ticks"], r["late_ticks"]) for r in late_tick_counts(spark, f"{root}/replay", seen.watermarks, settings).collect()}
+    assert late == {"00": (2, 0), "01": (1, 0), "02": (1, 0), "03": (2, 1), "04": (1, 0)}
     got = {r["window_start"].strftime("%H:%M"): (r["trade_count"], r["max_price"])
            for r in read_batches(spark, f"{root}/stock_aggregates").collect()}
     want = {"23:56": (2, 20.0), "23:57": (2, 20.0), "23:58": (2, 20.0), "23:59": (3, 99.0),
             "00:00": (5, 99.0), "00:01": (2, 30.0), "00:02": (2, 30.0), "00:03": (2, 30.0),
             "00:04": (2, 30.0)}
     assert got == want
+
+
+def test_replayed_hours_equal_sql(spark, data_root, tmp_path):
+    """Live and closed bars of the topic's first hours, replayed hour by hour."""
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    from tickwise.plans import streams
+
+    ticks = pq.read_table(os.path.join(data_root, "sf0.01", "tick_messages.parquet"))
+    first = pc.min(ticks["timestamp"]).as_py()
+    pq.write_table(ticks.filter(pc.less(ticks["timestamp"], pc.add(first, dt.timedelta(hours=16)))), f"{tmp_path}/tick_messages.parquet")
+    for query, sql in ((streams.stream_live_bars, streams.STREAM_LIVE_BARS_SQL), (streams.stream_late_data, streams.STREAM_LATE_DATA_SQL)):
+        want = duck_rows(str(tmp_path), sql)
+        assert len(want) > 100 and same_rows(spark_rows(query(spark, str(tmp_path))), want) == ""

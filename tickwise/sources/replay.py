@@ -1,28 +1,34 @@
-"""Replay an archived table through a streaming job, one micro-batch per time slice.
+"""Replay an archived table through a running stream, one micro-batch per time slice.
 
-The archive is written as one file per slice of a time column (for the tick
-topic, the broker time) and the files are given increasing modification
-times, so a file stream source with ``maxFilesPerTrigger=1`` reads them as
-consecutive micro-batches in time order. This rebuilds streaming state and
-shows what the watermark keeps or drops on real history.
+The archive is staged as one folder per slice of a time column (for the tick
+topic, the broker time). A slice arrives when its folder is moved into the
+stream's source folder, files and all in one step, and the next one follows when
+the stream has nothing left to do. This rebuilds streaming state and shows what
+the watermark keeps or drops on real history.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tickwise.sources import files
 
 SLICE_COL = "_slice"
+#: Slices after which reports are read; Spark keeps the last hundred, and a slice makes two.
+REPORTED_SLICES = 40
 
 
 def stage_slices(df: DataFrame, folder: str, time_col: str = "timestamp", slice_unit: str = "hour",
-                 boundaries: list[str] | None = None, spacers: bool = True) -> int:
-    """Write ``df`` to ``folder`` as one Parquet file per slice; returns the slice count.
+                 boundaries: list[str] | None = None) -> list[str]:
+    """Write ``df`` to ``folder`` as one folder per slice; returns their names in replay order.
 
     Slices are ``date_trunc(slice_unit, time_col)``, or, with ``boundaries``,
     the intervals between the given UTC times (rows before the first
-    boundary form slice 0). The slice folders are named so that their order
-    is the replay order.
+    boundary form slice 0). A busy slice is shared by several tasks.
     """
     if boundaries:
         slice_no = F.lit(0)
@@ -30,47 +36,37 @@ def stage_slices(df: DataFrame, folder: str, time_col: str = "timestamp", slice_
             slice_no = slice_no + F.when(F.col(time_col) >= F.to_timestamp(F.lit(b)), 1).otherwise(0)
         sliced = df.withColumn(SLICE_COL, F.format_string("%06d", slice_no))
     else:
-        sliced = df.withColumn(SLICE_COL, F.date_format(F.date_trunc(slice_unit, time_col),
-                                                        "yyyyMMddHHmmss"))
-    (sliced.repartition(SLICE_COL).write.mode("overwrite").partitionBy(SLICE_COL)
-     .parquet(folder))
-    if spacers:
-        add_spacers(df, folder)
-    return order_files(df.sparkSession, folder)
+        sliced = df.withColumn(SLICE_COL, F.date_format(F.date_trunc(slice_unit, time_col), "yyyyMMddHHmmss"))
+    sliced.repartitionByRange(SLICE_COL, time_col).write.mode("overwrite").partitionBy(SLICE_COL).parquet(folder)
+    return sorted(name for name in files.list_dirs(df.sparkSession, folder) if name.startswith(SLICE_COL))
 
 
-def add_spacers(df: DataFrame, folder: str) -> None:
-    """Put one empty Parquet file (``df``'s schema) after every slice folder of ``folder``.
+@dataclass
+class Replayed:
+    """What a replayed stream reported: the watermark before each slice, and late rows per micro-batch."""
 
-    The empty file is written once and copied, so spacing costs no Spark job per slice.
-    """
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(conf)
-    template = f"{folder}_empty"
-    df.limit(0).coalesce(1).write.mode("overwrite").parquet(template)
-    tpath = jvm.org.apache.hadoop.fs.Path(template)
-    empty = [s.getPath() for s in fs.listStatus(tpath) if s.getPath().getName().endswith(".parquet")][0]
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{SLICE_COL}="):
-            target = jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}~/{empty.getName()}")
-            jvm.org.apache.hadoop.fs.FileUtil.copy(fs, empty, fs, target, False, conf)
-    fs.delete(tpath, True)
+    watermarks: dict[str, str | None] = field(default_factory=dict)
+    late_rows: dict[int, int] = field(default_factory=dict)
 
 
-def order_files(spark, folder: str) -> int:
-    """Give the data files under ``folder`` increasing modification times in name order."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    slices = sorted((s.getPath() for s in fs.listStatus(root) if s.isDirectory()),
-                    key=lambda p: p.getName())
-    stamp = 1_000_000_000_000
-    for i, sl in enumerate(slices):
-        for f in sorted((s.getPath() for s in fs.listStatus(sl)), key=lambda p: p.getName()):
-            if f.getName().endswith(".parquet"):
-                fs.setTimes(f, stamp + i * 1000, -1)
-    return len(slices)
+def feed_slices(spark: SparkSession, query: StreamingQuery, staged: str, source: str) -> Replayed:
+    """Move the staged slices into the source folder of a running query, one at a time, and stop the query.
+
+    After a slice Spark closes the windows that its watermark has passed, in a
+    micro-batch without data. So each slice is judged by the watermark of the one before it.
+    """
+    seen, newest = Replayed(), None
+    slices = sorted(n for n in files.list_dirs(spark, staged) if n.startswith(SLICE_COL))
+    try:
+        for number, name in enumerate(slices, 1):
+            seen.watermarks[name] = newest
+            files.rename(spark, f"{staged}/{name}", f"{source}/{name}")
+            query.processAllAvailable()
+            newest = max(filter(None, (newest, query.lastProgress.get("eventTime", {}).get("watermark"))), default=None)
+            if number % REPORTED_SLICES == 0 or number == len(slices):
+                for report in query.recentProgress:
+                    dropped = sum(op.get("numRowsDroppedByWatermark", 0) for op in report.get("stateOperators", []))
+                    seen.late_rows[report["batchId"]] = max(dropped, seen.late_rows.get(report["batchId"], 0))
+    finally:
+        query.stop()
+    return seen
