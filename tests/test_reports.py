@@ -86,3 +86,18 @@ def test_repaired_bars_are_those_of_all_ticks(spark, data_root):
     assert same_rows(spark_rows(bars), spark_rows(ticks.sliding_bars(spark, base).select(*L.BAR[:-1])), rel=0) == ""
     assert L.repair_bars(spark, table, sums.where("late")) == [] and versions.days_of(spark, table) == after
     assert jobs.late_tick_repair(spark, base, table).count() == versions.read_days(spark, table).where("late_count > 0").count()
+
+
+def test_laws_of_the_reports(spark, data_root):
+    from tickwise.plans import stored
+
+    base, clean = os.path.join(data_root, "sf0.01"), work_path(spark, "clean")
+    once = reports.tick_topic_dedup(spark, base, clean)
+    assert once.count() < read_table(spark, base, "tick_messages").count()
+    assert once.columns == read_table(spark, base, "tick_messages").columns and reports.tick_topic_dedup(spark, clean).count() == once.count()
+    lost = sorted(tuple(r) for r in reports.watermark_delay_report(spark, base).groupBy("delay_minutes").agg(F.sum("late"), F.sum("lost")).collect())
+    assert lost[0][2] > 0 and all(a[1] >= b[1] and a[2] >= b[2] for a, b in zip(lost, lost[1:]))
+    breadth = reports.market_breadth(spark, base).orderBy("timestamp").collect()
+    sizes = [sum(r[1:]) for r in breadth]
+    trends = {r["trend"]: r["count"] for r in stored.latest_snapshot(spark, base).groupBy("trend").count().collect()}
+    assert sizes == sorted(sizes) and tuple(breadth[-1])[1:] == tuple(trends.get(t, 0) for t in ("BULLISH", "BEARISH", "NEUTRAL"))

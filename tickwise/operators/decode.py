@@ -83,3 +83,16 @@ def split_ticks(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offs
 def tick_rejects(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Tick messages that cannot be decoded, with the first failing check as ``reason``."""
     return split_ticks(messages, keep)[1]
+
+
+def without_retries(messages: DataFrame) -> DataFrame:
+    """A tick topic without repeated messages: of ticks with equal topic, key and value, the first to arrive.
+
+    A producer that misses an acknowledgement sends a message again under a new
+    offset. Messages that are no ticks can't be told from true repeats and all stay.
+    """
+    checked = _checked(messages)
+    own = F.when(F.col("reason").isNotNull(), F.struct("partition", "offset"))
+    first = F.min(F.struct("timestamp", "partition", "offset", "timestampType"))
+    return (checked.groupBy("topic", "key", "value", own.alias("_own")).agg(first.alias("_first"))
+            .select("topic", "key", "value", "_first.*").select(*messages.columns))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.columns import exact_mean, price_sums, summed_again
+from tickwise.operators.ordering import with_running_max
 from tickwise.sources import versions
 
 SUMS = ("_units", "_decimals", "_doubles", "_high", "_low", "_volume", "_count")
@@ -73,3 +74,27 @@ def repair_bars(spark, table: str, late: DataFrame) -> list[str]:
         versions.write_days(same_days.join(changed.select(*key), key, "left_anti").unionByName(repaired), table, "window_start", days=days)
     changed.unpersist()
     return days
+
+
+def watermark_report(ticks: DataFrame, delays: tuple[int, ...] = (1, 5, 15, 60, 360), arrived: str = "arrived_at") -> DataFrame:
+    """Per watermark delay (minutes) and day of arrival: all ticks, those with fast clocks, and those that windows miss.
+
+    A tick meets the greatest time of the ticks that arrived before it, less
+    the delay. Ticks timed after their own arrival never raise it. ``late``
+    ones are missed by at least one of their five windows, ``lost`` ones by
+    all. Ticks are counted per moment of arrival first; the running maximum
+    is taken over these moments, hour by hour.
+    """
+    counts = ticks.groupBy(F.col(arrived).alias("_at"), F.date_trunc("minute", "timestamp").alias("_minute"), (F.col("timestamp") > F.col(arrived)).alias("_ahead")).agg(
+        F.count(F.lit(1)).alias("_ticks"), F.max("timestamp").alias("_newest"))
+    moments = counts.groupBy("_at").agg(F.max(F.when(~F.col("_ahead"), F.col("_newest"))).alias("_newest")).withColumn("_topic", F.lit(0))
+    marks = with_running_max(moments, "_topic", ["_at"], "_newest", F.date_trunc("hour", "_at"), "_mark").select("_at", "_mark")
+    met = (counts.join(marks, "_at").withColumn("delay_minutes", F.explode(F.array(*map(F.lit, delays))))
+           .withColumn("_mark", F.col("_mark") - F.make_dt_interval(mins=F.col("delay_minutes"))))
+
+    def missed(windows_end: int) -> F.Column:
+        return F.sum(F.when(F.col("_minute") + F.make_dt_interval(mins=F.lit(windows_end)) <= F.col("_mark"), F.col("_ticks")).otherwise(0))
+
+    return met.groupBy("delay_minutes", F.to_date("_at").alias("day")).agg(
+        F.sum("_ticks").alias("ticks"), F.sum(F.when(F.col("_ahead"), F.col("_ticks")).otherwise(0)).alias("ahead"),
+        missed(1).alias("late"), missed(MINUTES).alias("lost"))

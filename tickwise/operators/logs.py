@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.operators.ordering import with_running_max
+
 # Level words recognised after the time, in any letter case.
 LEVELS = ("TRACE", "DEBUG", "INFO", "NOTICE", "WARN", "WARNING", "ERR", "ERROR", "CRIT",
           "CRITICAL", "FATAL", "SEVERE")
@@ -58,3 +60,41 @@ def structure_logs(lines: DataFrame, text: str = "value") -> DataFrame:
         F.when(ok, part(6)).alias("level"),
         F.when(ok, part(7)).otherwise(line).alias("message"),
         F.to_date("_ts").alias("dt"))
+
+
+# Levels that mark an error, in any letter case.
+ERROR_LEVELS = ("ERR", "ERROR", "CRIT", "CRITICAL", "FATAL", "SEVERE")
+
+CAUSED_BY = "Caused by: "
+DOTTED_NAME = r"^[A-Za-z0-9_$]+(\.[A-Za-z0-9_$]+)+:"
+#: Lines of a file that windows look at together.
+PART_LINES = 20_000
+
+
+def is_error(level: str = "level") -> F.Column:
+    return F.upper(level).isin(*ERROR_LEVELS)
+
+
+def log_errors(structured: DataFrame) -> DataFrame:
+    """Errors of structured log lines with their stack traces: ``trace`` (whole lines in order) and ``cause``.
+
+    Indented lines, lines that start with ``Caused by:`` and lines that start
+    with a dotted name and a colon belong to the timed line that they follow
+    without a break. Such a line is an error, whatever its level. The cause is
+    the last ``Caused by:`` text, or else the first line with a dotted name.
+    Each line finds its head by a running maximum over parts of a file, so a
+    long file is shared by many tasks; only one error's lines come together.
+    """
+    timed = F.col("timestamp").isNotNull()
+    follows = ~timed & (F.col("message").rlike(r"^[\t ]") | F.col("message").startswith(CAUSED_BY) | F.col("message").rlike(DOTTED_NAME))
+    lines = structured.select("path", "line_no", "type", "timestamp", "level", "message", F.when(~follows, F.col("line_no")).alias("_own"))
+    headed = with_running_max(lines, "path", ["line_no"], "_own", F.floor(F.col("line_no") / PART_LINES), "_head")
+    head, line = F.col("_own").isNotNull(), F.struct("line_no", "message")
+    errors = (headed.groupBy("path", F.coalesce("_own", "_head").alias("head"))
+              .agg(F.max(F.when(head, F.struct("type", "timestamp", "level", "message"))).alias("_line"),
+                   F.transform(F.sort_array(F.collect_list(F.when(~head, line))), lambda t: t["message"]).alias("trace"))
+              .select("path", F.col("head").alias("line_no"), "_line.*", "trace")
+              .where(timed & ((F.size("trace") > 0) | is_error())))
+    caused = F.try_element_at(F.filter("trace", lambda t: t.startswith(CAUSED_BY)), F.lit(-1))
+    named = F.get(F.filter("trace", lambda t: t.rlike(DOTTED_NAME)), F.lit(0))
+    return errors.withColumn("cause", F.coalesce(F.substring(caused, len(CAUSED_BY) + 1, 2**31 - 1), named))

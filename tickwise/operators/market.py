@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.functions.columns import BULLISH, PRICE_SCALE, price_units
+from tickwise.functions.columns import BEARISH, BULLISH, NEUTRAL, PRICE_SCALE, direction, price_units
+from tickwise.operators.ordering import latest_per_key, with_previous
 from tickwise.operators.signals import pack_order
 
 HORIZONS = (5, 15, 60)
@@ -77,3 +78,41 @@ def hit_rates(outcomes: DataFrame) -> DataFrame:
     """Share of hits per signal and horizon among the alerts whose later price is known."""
     return outcomes.where("hit is not null").groupBy("signal", "minutes").agg(
         F.count(F.lit(1)).alias("alerts"), F.avg(F.col("hit").cast("int")).alias("hit_rate"))
+
+
+def market_breadth(bars: DataFrame) -> DataFrame:
+    """How many symbols were bullish, bearish and neutral at each time at which any bar starts.
+
+    A symbol keeps the trend of its last bar until its next one. Only changes
+    of trend are counted per time; sums over the times, first in each day and
+    then over the days, give the state of the market.
+    """
+    trends = latest_per_key(bars.select("symbol", "window_start", "id", direction(F.col("avg_price"), F.col("ma_5min")).alias("trend")), ["symbol", "window_start"], ["id"])
+    turns = with_previous(trends, "symbol", ["window_start"], {"before": "trend"}, F.date_trunc("hour", "window_start"))
+    names = {"bullish": BULLISH, "bearish": BEARISH, "neutral": NEUTRAL}
+
+    def change(trend: str) -> Column:
+        return F.sum((F.col("trend") == trend).cast("long") - F.coalesce((F.col("before") == trend).cast("long"), F.lit(0)))
+
+    times = turns.groupBy(F.col("window_start").alias("timestamp")).agg(*[change(t).alias(n) for n, t in names.items()]).withColumn("_day", F.to_date("timestamp"))
+    earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)  # one row per day
+    days = times.groupBy("_day").agg(*[F.sum(n).alias(n) for n in names]).select("_day", *[F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(f"_{n}") for n in names])
+    today = Window.partitionBy("_day").orderBy("timestamp")
+    return times.join(days, "_day").select("timestamp", *[(F.col(f"_{n}") + F.sum(n).over(today)).alias(n) for n in names])
+
+
+def market_beta(bars: DataFrame, minutes: int = 5) -> DataFrame:
+    """How closely and how strongly each symbol's moves follow the mean move of all others at the same time.
+
+    A move is the relative change since the bar that starts so many minutes
+    earlier. The others' mean comes from the sum and number of all moves of that
+    time. One row per symbol and time is expected.
+    """
+    prices = bars.select("symbol", "window_start", "avg_price")
+    earlier = prices.select("symbol", (F.col("window_start") + F.make_dt_interval(mins=F.lit(minutes))).alias("window_start"), F.col("avg_price").alias("_before"))
+    moves = prices.join(earlier.where("_before != 0"), ["symbol", "window_start"]).select("symbol", "window_start", (F.col("avg_price") / F.col("_before") - 1).alias("_own"))
+    totals = moves.groupBy("window_start").agg(F.sum("_own").alias("_all"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    pairs = moves.join(totals, "window_start").withColumn("_market", (F.col("_all") - F.col("_own")) / (F.col("_n") - 1))
+    together, market, own = F.covar_pop("_own", "_market"), F.var_pop("_market"), F.var_pop("_own")
+    return pairs.groupBy("symbol").agg(F.count(F.lit(1)).alias("moves"), F.when(market != 0, together / market).alias("beta"),
+                                       F.when(market * own != 0, together / F.sqrt(market) / F.sqrt(own)).alias("correlation"))
