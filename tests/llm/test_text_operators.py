@@ -210,3 +210,20 @@ def test_sample_is_the_rows_with_the_smallest_hashes(spark):
     assert [r["doc_id"] for r in sample.collect()] == [r["doc_id"] for r in whole.collect()]
     assert samples.first_by_hash(rows.limit(7), "doc_id", 500, 7).count() == 7
     assert samples.first_by_hash(rows.limit(0), "doc_id", 500, 0).count() == 0
+
+
+def test_token_ids_of_words_in_many_scripts():
+    """Made-up words, also with letters that normalising composes, takes apart or lengthens, equal the library's."""
+    import random
+    import unicodedata
+
+    from tokenizers import Tokenizer
+
+    path, draw = records.default_tokenizer(), random.Random(4)
+    library, ours = Tokenizer.from_file(path), records.WordTokenizer(path)
+    marks = [chr(c) for c in [*range(0x21, 0x3000), *range(0xF900, 0xFB50)] if unicodedata.category(chr(c))[0] in "LMNPS"]
+    letters = [c for c in marks if unicodedata.category(c)[0] == "L"]
+    words = ["".join(draw.choices(draw.choice((letters, letters, marks)), k=draw.randint(1, 6))) + draw.choice(["", ".", ",", "..,", "&&&", "'", "'s"]) for _ in range(7000)]
+    lines = [" ".join(words[k:k + 7]) for k in range(0, len(words), 7)] + ["হয়, İ, ΟΔΟΣ. <|endoftext|>. é, it's"]
+    for line, ids in zip(lines, ours.encode(lines)):
+        assert np.frombuffer(ids, f"<u{ours.width}").tolist() == library.encode(line, add_special_tokens=False).ids

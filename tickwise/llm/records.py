@@ -17,8 +17,9 @@ from __future__ import annotations
 
 import functools
 import os
-import re
+import string
 import struct
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
@@ -32,7 +33,8 @@ HEAD = struct.Struct("<QI")
 BODY = struct.Struct("<qB")
 SUM = struct.Struct("<I")
 END = b"\n"
-CACHED_WORDS = 400_000
+#: Words of the present and of the last generation of a worker's cache, each.
+CACHED_WORDS = 200_000
 #: Texts that are split into words at a time; their words are in memory together.
 TEXTS_PER_SPLIT = 500
 #: Text bytes that go into one record file; a file is read back as a whole.
@@ -74,9 +76,11 @@ def parse(data: bytes) -> Iterator[tuple[int, int, int, np.ndarray]]:
 class WordTokenizer:
     """Token ids of texts by a ``tokenizers`` file that treats white-space separated words apart.
 
-    Each distinct word is encoded once per worker. Words that are one run of
-    letters, perhaps with full stops or commas behind it, are encoded by their
-    lower-case letters, many in one call: their tokens end at a word end.
+    Words are encoded once and remembered; when there are too many, those that
+    weren't used lately go. Words that are one run of letters, perhaps with ASCII
+    punctuation behind it, are encoded by their lower-case letters, many in
+    one call: their tokens end at a word end. Letters that the tokenizer would
+    compose or take apart first are left to it, together with what follows them.
     """
 
     def __init__(self, path: str):
@@ -88,34 +92,43 @@ class WordTokenizer:
         self.width = 2 if max(vocabulary.values()) < 1 << 16 else 4
         self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
-        self._plain = re.compile(r"([^\W\d_]+)([.,]*)").fullmatch
         self._words: dict[str, bytes] = {"": b""}
+        self._last_words: dict[str, bytes] = {}
         self._cores: dict[str, bytes] = {}
+        self._last_cores: dict[str, bytes] = {}
 
-    def _pack(self, ids) -> bytes:
-        return np.asarray(ids, f"<u{self.width}").tobytes()
-
-    def _one(self, word: str) -> bytes:
-        return self._pack(self._library.encode(word, add_special_tokens=False).ids)
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._library.encode(text, add_special_tokens=False).ids, f"<u{self.width}")
 
     def _learn(self, words: set[str]) -> None:
-        parts = {w: m.groups() for w in words if (m := self._plain(w)) and m[1].isalpha() and "Σ" not in w}
+        parts, cores, tails = [], set(), {""}
+        for word in words:
+            core = word.rstrip(string.punctuation)
+            lower = core.lower()
+            if lower.isalpha() and (core.isascii() or core.isalpha() and "Σ" not in core and unicodedata.is_normalized("NFC", core)):
+                tail = word[len(core):]
+                parts.append((word, lower, tail))
+                cores.add(lower)
+                tails.add(tail)
+            else:
+                self._words[word] = self._ids(word).tobytes()
         if len(self._cores) > CACHED_WORDS:
-            self._cores = {}
-        known = self._cores
-        cores = list({core.lower() for core, _ in parts.values()}.difference(known))
-        for k in range(0, len(cores), 1000):
-            some = cores[k:k + 1000]
-            ids = np.array(self._library.encode(" ".join(some), add_special_tokens=False).ids, np.int64)
-            cuts = np.r_[0, np.flatnonzero(self._ends[ids]) + 1]
+            self._last_cores, self._cores = self._cores, {}
+        known, last, width = self._cores, self._last_cores, self.width
+        cores.difference_update(known)
+        known.update((c, last[c]) for c in cores & last.keys())
+        new = list(cores.difference(known))
+        for k in range(0, len(new), 1000):
+            some = new[k:k + 1000]
+            ids = self._ids(" ".join(some))
+            cuts = (width * np.r_[0, np.flatnonzero(self._ends[ids]) + 1]).tolist()
             if len(cuts) == len(some) + 1:
-                known.update((w, self._pack(ids[a:b])) for w, a, b in zip(some, cuts[:-1].tolist(), cuts[1:].tolist()))
+                packed = ids.tobytes()
+                known.update((w, packed[a:b]) for w, a, b in zip(some, cuts, cuts[1:]))
             else:
-                known.update((w, self._one(w)) for w in some)
-        tails = {tail: self._one(tail) for tail in {tail for _, tail in parts.values()}}
-        for word in words:
-            core = parts.get(word)
-            self._words[word] = known[core[0].lower()] + tails[core[1]] if core else self._one(word)
+                known.update((w, self._ids(w).tobytes()) for w in some)
+        ends = {tail: self._ids(tail).tobytes() for tail in tails}
+        self._words.update((word, known[lower] + ends[tail]) for word, lower, tail in parts)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian ids of each text, ``width`` bytes each."""
@@ -124,9 +137,11 @@ class WordTokenizer:
     def _encode_some(self, texts: list[str]) -> list[bytes]:
         split = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self._words) > CACHED_WORDS:
-            self._words = {"": b""}
+            self._last_words, self._words = self._words, {"": b""}
         if new := set().union(*split).difference(self._words):
-            self._learn(new)
+            used = new & self._last_words.keys()
+            self._words.update((w, self._last_words[w]) for w in used)
+            self._learn(new - used)
         return [b"".join(map(self._words.__getitem__, s)) for s in split]
 
 
