@@ -34,11 +34,11 @@ BODY = struct.Struct("<qB")
 SUM = struct.Struct("<I")
 END = b"\n"
 #: Words of the present and of the last generation of a worker's cache, each.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 120_000
 #: Texts that are split into words at a time; their words are in memory together.
 TEXTS_PER_SPLIT = 500
 #: Text bytes that go into one record file; a file is read back as a whole.
-FILE_TEXT_BYTES = 32 << 20
+FILE_TEXT_BYTES = 12 << 20
 
 
 def default_tokenizer() -> str:
