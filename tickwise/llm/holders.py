@@ -1,8 +1,8 @@
 """First holders: the smallest doc_id that has each of a huge number of keys, exchanged in packed form.
 
 Texts are read in shards. A shard sends each of its distinct keys once, as
-sorted numbers of 48 bits with the first document that has it, to the bucket of
-the key's leading bits. The bucket answers which keys other shards have too, and
+sorted numbers of a few bytes with the first document that has it, to the bucket
+of the key's leading bits. The bucket answers which keys other shards have too, and
 which document is the first of all. A key that a third of all documents have is
 so sent once a shard, and no key needs a row of its own.
 """
@@ -15,7 +15,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-KEY_BITS = 48
 BLOCKS = "bucket int, shard long, pass int, size long, numbers binary, least long, ids binary"
 ANSWERS = "shard long, bucket int, pass int, size long, shared binary, least long, ids binary"
 
@@ -34,10 +33,11 @@ def unpack(packed: bytes, size: int) -> np.ndarray:
 
 
 class Keys:
-    """The distinct keys of one shard. ``ids`` are the documents that have them, in rising order."""
+    """The distinct keys of one shard by their first ``bits`` bits. ``ids`` are the documents that have them, in rising order."""
 
-    def __init__(self, keys: np.ndarray, ids: np.ndarray):
-        numbers = (keys >> np.uint64(64 - KEY_BITS)).astype(np.int64)
+    def __init__(self, keys: np.ndarray, ids: np.ndarray, bits: int):
+        self.bits = bits
+        numbers = (keys >> np.uint64(64 - bits)).astype(np.int64)
         order = np.argsort(numbers, kind="stable")
         numbers = numbers[order]
         new = np.r_[True, numbers[1:] != numbers[:-1]][:len(order)]
@@ -49,7 +49,7 @@ class Keys:
         self.several = ids[order[last]] != self.ids
 
     def blocks(self, shard: int, number: int, buckets: int) -> Iterator[tuple]:
-        cuts = np.searchsorted(self.numbers, [(k << KEY_BITS) // buckets for k in range(buckets + 1)]).tolist()
+        cuts = np.searchsorted(self.numbers, [(k << self.bits) // buckets for k in range(buckets + 1)]).tolist()
         for bucket, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
             if a < b:
                 least = int(self.ids[a:b].min())
