@@ -91,6 +91,26 @@ def test_a_clean_stop_stops_the_other_queries(spark, data_root):
     assert not other.isActive
 
 
+def test_the_preview_brings_only_the_rows_it_shows_to_the_driver(spark, capfd):
+    """Two micro-batches of 4,000 wide rows each, with less room on the driver than one of them takes."""
+    root, rows = work_path(spark, "preview"), "id long, at timestamp, note string"
+    made = (spark.range(4_000).withColumn("at", F.timestamp_seconds(F.col("id") + 1_700_000_000))
+            .withColumn("note", F.concat_ws("", F.transform(F.sequence(F.lit(1), F.lit(20)), lambda k: F.sha2(F.concat("id", k).cast("string"), 256)))))
+    files.make_folder(spark, f"{root}/source")
+    counts = (spark.readStream.schema(rows).parquet(f"{root}/source").withWatermark("at", "1 minute")
+              .groupBy("note", F.window("at", "1 minute").alias("window")).count())
+    limits = spark.sparkContext._jsc.sc().conf()
+    limits.set("spark.driver.maxResultSize", "1m")
+    try:
+        for _ in range(2):
+            made.write.mode("append").parquet(f"{root}/source")
+            P.run_together(spark, [P.start_console(counts, f"{root}/checkpoint", "preview", {"availableNow": True}, mode="update", rows=3)])
+    finally:
+        limits.remove("spark.driver.maxResultSize")
+    shown = capfd.readouterr().out
+    assert "Batch: 0" in shown and "only showing top 3 rows" in shown
+
+
 def test_one_failing_query_stops_the_others(spark, data_root):
     import pytest
 
