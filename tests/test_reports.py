@@ -101,3 +101,9 @@ def test_laws_of_the_reports(spark, data_root):
     sizes = [sum(r[1:]) for r in breadth]
     trends = {r["trend"]: r["count"] for r in stored.latest_snapshot(spark, base).groupBy("trend").count().collect()}
     assert sizes == sorted(sizes) and tuple(breadth[-1])[1:] == tuple(trends.get(t, 0) for t in ("BULLISH", "BEARISH", "NEUTRAL"))
+
+
+def test_counts_per_moment_are_not_sent_to_every_executor(spark, data_root):
+    report = reports.watermark_delay_report(spark, os.path.join(data_root, "sf0.001"))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [_at#" in plan and "BroadcastHashJoin [_at#" not in plan

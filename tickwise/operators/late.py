@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.columns import exact_mean, price_sums, summed_again
 from tickwise.operators.ordering import with_running_max
+from tickwise.session import work_path
 from tickwise.sources import versions
 
 SUMS = ("_units", "_decimals", "_doubles", "_high", "_low", "_volume", "_count")
@@ -84,12 +85,19 @@ def watermark_report(ticks: DataFrame, delays: tuple[int, ...] = (1, 5, 15, 60,
     ones are missed by at least one of their five windows, ``lost`` ones by
     all. Ticks are counted per moment of arrival first; the running maximum
     is taken over these moments, hour by hour.
+
+    The counts are stored, since they are read twice. That also shows Spark
+    their true size: behind parsed messages it takes them for small and sends
+    all of them to every executor.
     """
     counts = ticks.groupBy(F.col(arrived).alias("_at"), F.date_trunc("minute", "timestamp").alias("_minute"), (F.col("timestamp") > F.col(arrived)).alias("_ahead")).agg(
         F.count(F.lit(1)).alias("_ticks"), F.max("timestamp").alias("_newest"))
+    path = work_path(ticks.sparkSession, "tick_counts")
+    counts.write.parquet(path)
+    counts = ticks.sparkSession.read.parquet(path)
     moments = counts.groupBy("_at").agg(F.max(F.when(~F.col("_ahead"), F.col("_newest"))).alias("_newest")).withColumn("_topic", F.lit(0))
     marks = with_running_max(moments, "_topic", ["_at"], "_newest", F.date_trunc("hour", "_at"), "_mark").select("_at", "_mark")
-    met = (counts.join(marks, "_at").withColumn("delay_minutes", F.explode(F.array(*map(F.lit, delays))))
+    met = (counts.join(marks.hint("merge"), "_at").withColumn("delay_minutes", F.explode(F.array(*map(F.lit, delays))))
            .withColumn("_mark", F.col("_mark") - F.make_dt_interval(mins=F.col("delay_minutes"))))
 
     def missed(windows_end: int) -> F.Column:
