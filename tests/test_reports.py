@@ -25,6 +25,19 @@ def test_quantiles_equal_a_sort(spark):
     assert got == {k: tuple(sorted(v)[math.ceil(len(v) * p / 100) - 1] for p in (50, 95)) for k, v in groups.items()}
 
 
+def test_quantiles_broadcast_no_counts(spark, monkeypatch):
+    """Of a join's two sides the wanted rows are sent to all executors, or none if they are many."""
+    from tickwise.operators import quantiles
+
+    rows = spark.range(2000).select((F.col("id") % 3).alias("name"), F.col("id").alias("delay"))
+    for most, joins in ((100, "BuildRight"), (2, "SortMergeJoin")):
+        monkeypatch.setattr(quantiles, "MAX_BROADCAST_ROWS", most)
+        got = quantiles.exact_quantiles(rows, ["name"], "delay", {"half": 50})
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert joins in plan and "BuildLeft" not in plan and ("Broadcast" in plan) == (most == 100)
+        assert {r["name"]: r["half"] for r in got.collect()} == {0: 999, 1: 1000, 2: 998}
+
+
 def test_price_levels_are_cut_not_rounded(spark):
     known = {41234.56: 41200, 185.99: 185, 60.45: 60.4, 0.05: 0.05, 0.0: 0, 999.99: 999, 1000.0: 1000, 9.999: 9.99, 0.00012399: 0.000123, 12399999.0: 12300000, -60.49: -60.4}
     draw = random.Random(2)
