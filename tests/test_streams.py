@@ -153,6 +153,7 @@ def test_late_ticks_count_only_in_open_windows(spark):
     root, settings = work_path(spark, "late_fixture"), P.StreamSettings(trigger={"processingTime": "0 seconds"})
     topic.repartition(3).write.parquet(f"{root}/base/tick_messages.parquet")
     seen = hourly_replay(spark, f"{root}/base", root, lambda messages: run_bar_stream(spark, messages, root, settings, with_rejects=False)[0])
+    assert sorted(seen.late_rows) == list(range(6))  # one micro-batch per hour, and one to close the last windows
     late = {r["slice"][-6:-4]: (r["ticks"], r["late_ticks"]) for r in late_tick_counts(spark, f"{root}/replay", seen.watermarks, settings).collect()}
     assert late == {"00": (2, 0), "01": (1, 0), "02": (1, 0), "03": (2, 1), "04": (1, 0)}
     got = {r["window_start"].strftime("%H:%M"): (r["trade_count"], r["max_price"])
