@@ -2,6 +2,7 @@
 
 import random
 
+import pandas as pd
 import pytest
 
 from tickwise.llm import byte_repeats
@@ -48,3 +49,10 @@ def test_repeated_rows_and_no_rows(spark):
     table = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string")
     assert sorted((r["doc_id"], len(r["kept"])) for r in byte_repeats.cut_repeated_bytes(table).collect()) == [(1, len(text)), (1, len(text)), (2, 0)]
     assert byte_repeats.cut_repeated_bytes(table.limit(0)).count() == 0
+
+
+def test_runs_are_dealt_evenly_to_the_buckets():
+    text = "".join(random.Random(5).choices("abcdefgh ", k=200_000))
+    shard = byte_repeats.Shard(pd.DataFrame({"doc_id": [1], "text": [text]}))
+    sizes = [len(checks) for *_, checks in byte_repeats._run_records(shard).blocks(0, 1, 20)]
+    assert len(sizes) == 20 and max(sizes) < 1.3 * sum(sizes) / 20
