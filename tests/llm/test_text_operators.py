@@ -227,3 +227,16 @@ def test_token_ids_of_words_in_many_scripts():
     lines = [" ".join(words[k:k + 7]) for k in range(0, len(words), 7)] + ["হয়, İ, ΟΔΟΣ. <|endoftext|>. é, it's"]
     for line, ids in zip(lines, ours.encode(lines)):
         assert np.frombuffer(ids, f"<u{ours.width}").tolist() == library.encode(line, add_special_tokens=False).ids
+
+
+def test_token_ids_by_a_tokenizer_without_byte_level_letters(tmp_path):
+    """A small tokenizer, made up for the test, whose vocabulary has letters as they are."""
+    from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
+
+    vocabulary = {t: k for k, t in enumerate(["a", "é", "a</w>", "é</w>", "aé</w>", ".</w>"])}
+    library = Tokenizer(models.BPE(vocabulary, [("a", "é</w>")], end_of_word_suffix="</w>"))
+    library.normalizer = normalizers.Lowercase()
+    library.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.Punctuation()])
+    library.save(path := str(tmp_path / "letters.json"))
+    ours = records.WordTokenizer(path)
+    assert np.frombuffer(ours.encode(["Aé é. aa"])[0], f"<u{ours.width}").tolist() == library.encode("Aé é. aa").ids == [4, 3, 5, 0, 2]
