@@ -4,6 +4,7 @@ import os
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -240,3 +241,18 @@ def test_token_ids_by_a_tokenizer_without_byte_level_letters(tmp_path):
     library.save(path := str(tmp_path / "letters.json"))
     ours = records.WordTokenizer(path)
     assert np.frombuffer(ours.encode(["Aé é. aa"])[0], f"<u{ours.width}").tolist() == library.encode("Aé é. aa").ids == [4, 3, 5, 0, 2]
+
+
+def test_workers_keep_no_words_after_a_task(spark):
+    """Later tasks of a worker find the memory free that its remembered words took."""
+    docs = spark.createDataFrame([(1, "some words to remember")], "doc_id long, text string").coalesce(1)
+    path = pieces.default_model()
+
+    def remembered(batches):
+        for batch in batches:
+            yield batch
+        yield pd.DataFrame({"doc_id": [len(pieces.load_model(path)._known)], "text": [""]})
+
+    for _ in range(3):  # Spark may take another worker for a task
+        assert pieces.encode_texts(docs, path).count() == 1
+        assert [r["doc_id"] for r in docs.mapInPandas(remembered, docs.schema).collect()] == [1, 0]
