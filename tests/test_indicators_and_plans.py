@@ -84,6 +84,33 @@ def test_sliding_bars_plan_is_hash_only_without_python(spark, data_root):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
+def _rows_shuffled(df):
+    """Rows that a collected query wrote to its shuffles by key."""
+    nodes, rows = [df._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        if node.simpleString(100).startswith("Exchange hashpartitioning"):
+            rows += node.metrics().apply("shuffleRecordsWritten").value()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return rows
+
+
+def test_trailing_averages_shuffle_each_bar_about_once(spark, data_root):
+    """Bars aren't shuffled once for each average they count in."""
+    base = os.path.join(data_root, "sf0.001")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        bars, averages = ticks.sliding_bars(spark, base), ticks.trailing_ma(spark, base)
+        found = len(bars.collect())
+        assert len(averages.collect()) == found
+        by_bars, by_averages = _rows_shuffled(bars), _rows_shuffled(averages)
+        crosses = _plan(ticks.tick_crosses(spark, base))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert by_averages - by_bars < 1.2 * found
+    assert "total_volume" not in crosses  # what crosses don't need isn't carried along
+
+
 def test_range_read_prunes_and_pushes_filters(spark, data_root):
     plan = _plan(stored.price_vs_ma(spark, os.path.join(data_root, "sf0.001")))
     assert "PushedFilters" in plan and "window_start" in plan.split("PushedFilters")[1][:400]

@@ -123,6 +123,24 @@ def test_trailing_ma_skips_missing_minutes(spark):
     assert got == {0: 1.0, 1: 2.0, 4: 3.0, 5: 5.0}
 
 
+def test_trailing_ma_of_odd_bars(spark):
+    """Bars at the turn of an hour, repeated bars, and bars without a symbol, start or average."""
+    at = dt.datetime(2024, 1, 11, 10, 58)
+    later = [at + dt.timedelta(minutes=m) for m in range(8)]
+    rows = [("AAA", later[0], 1.0), ("AAA", later[3], 4.0), ("AAA", later[6], 10.0),
+            ("TWICE", later[1], 2.0), ("TWICE", later[1], 2.0), ("TWICE", later[2], 5.0),
+            (None, later[1], 3.0), (None, later[2], 5.0), ("NO START", None, 6.0),
+            ("NO PRICE", later[1], 1.0), ("NO PRICE", later[2], None), ("NO PRICE", later[7], 2.0)]
+    bars = spark.createDataFrame(rows, "symbol string, window_start timestamp, avg_price double")
+    got = {(r["symbol"], r["window_start"]): (r["avg_price"], r["ma_5min"]) for r in B.trailing_moving_average(bars).collect()}
+    assert got == {
+        ("AAA", later[0]): (1.0, 1.0), ("AAA", later[3]): (4.0, 2.5), ("AAA", later[6]): (10.0, 7.0),
+        ("TWICE", later[1]): (2.0, 2.0), ("TWICE", later[2]): (5.0, 3.0),
+        (None, later[1]): (3.0, 3.0), (None, later[2]): (5.0, 4.0), ("NO START", None): (6.0, 6.0),
+        ("NO PRICE", later[1]): (1.0, 1.0), ("NO PRICE", later[2]): (None, None), ("NO PRICE", later[7]): (2.0, 2.0)}
+    assert B.trailing_moving_average(bars.limit(0)).count() == 0
+
+
 def test_feed_frames(spark):
     frames = [
         '[{"ev":"A","sym":"AAA","c":10.5,"v":300,"t":1704931200000}]',

Trailing averages: shuffle each bar once (tick_crosses)

Symptom: tick_crosses shuffled 172 MB for a 58 MB tick topic.
Evidence: Every bar was copied, with all its columns, to each of the five averages it counts in, and the copies were shuffled: 86 of the 172 MB. Minutes on their way to bars took another 50 MB, partly for columns that crosses don't use.
Fix: The average is a range window over one symbol and hour; only the last bars of an hour are copied, to the next hour. Crosses take just the columns they need from the bars.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 963 -> 697 s, shuffle 2.01 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 50 -> 42 s, peak JVM execution memory of a task 310 -> 243 MB; at 6 GB of input CPU 4323 -> 3432 s, shuffle 12.45 -> 4.89 GB, spill 1.21 -> 0.86 GB, read 3.06 -> 3.06 GB, longest task 76 -> 64 s, peak JVM execution memory of a task 1040 -> 906 MB; with hot keys, at 1 GB of input CPU 818 -> 774 s, shuffle 2.01 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 38 -> 46 s, peak JVM execution memory of a task 310 -> 243 MB.

@@ -8,7 +8,7 @@ once, so a flat run averages to exactly its price.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.columns import PRICE_SCALE, exact_mean, interval_micros, price_sums, summed_again
@@ -88,27 +88,28 @@ def trailing_moving_average(bars: DataFrame, span_minutes: int = 5, slide_minute
     """Replace ``ma_5min`` with the mean ``avg_price`` of the symbol's bars starting
     within the last ``span_minutes`` (the bar itself included, missing minutes skipped).
 
-    Each bar is sent to the ``span`` later starts it belongs to and gathered
-    there by ``(symbol, window_start)``: a shuffle on the full key, with no
-    per-symbol window, so a symbol holding a third of the data does not land
-    in one task. Each gathered list holds at most ``span`` averages. The mean
-    is the bar's own average plus the mean difference from it, so a flat run
-    gives exactly its price.
+    Windows look at one symbol and hour, so a symbol holding a third of the data
+    does not land in one task; bars from the end of an hour are copied to the
+    next, where they count as well. The mean is the bar's own average plus the
+    mean difference from it, so a flat run gives exactly its price. Of repeated
+    bars the greatest stays.
     """
-    steps = span_minutes // slide_minutes
-    offsets = F.array(*[F.lit(i * slide_minutes * 60) for i in range(steps)])
+    reach = (span_minutes // slide_minutes - 1) * slide_minutes * 60
     columns = [c for c in bars.columns if c != out_col]
-    spread = (bars.select("symbol", "window_start", F.col(avg_col).alias("_a"),
-                          F.struct(*columns).alias("_bar"))
-              .withColumn("_off", F.explode(offsets))
-              .select("symbol",
-                      (F.col("window_start") + F.make_dt_interval(secs=F.col("_off"))).alias("_at"),
-                      "_off", "_a",
-                      F.when(F.col("_off") == 0, F.col("_bar")).alias("_bar")))
-    gathered = (spread.groupBy("symbol", "_at")
-                .agg(F.collect_list(F.struct("_off", "_a")).alias("_frame"),
-                     F.max("_bar").alias("_bar"))
-                .filter(F.col("_bar").isNotNull()))
+    nearby = (bars.select("symbol", F.unix_seconds("window_start").alias("_at"), F.struct(*columns).alias("_bar"))
+              .withColumn("_hour", F.explode_outer(F.sequence(_hour(F.col("_at")), _hour(F.col("_at") + reach)))))
+    ordered = Window.partitionBy("symbol", "_hour").orderBy("_at")
+    framed = nearby.select(
+        "_at", "_hour",
+        F.collect_list(F.struct(F.col("_bar")[avg_col].alias("_a"))).over(ordered.rangeBetween(-reach, 0)).alias("_frame"),
+        F.max("_bar").over(ordered.rangeBetween(0, 0)).alias("_bar"),
+        (F.row_number().over(ordered) == F.rank().over(ordered)).alias("_once"))
     own = F.col("_bar")[avg_col]
     deviation = F.aggregate("_frame", F.lit(0.0), lambda acc, x: acc + (x["_a"] - own))
-    return gathered.select("_bar.*", (own + deviation / F.size("_frame")).alias(out_col))
+    return (framed.filter(F.col("_once") & _hour(F.col("_at")).eqNullSafe(F.col("_hour")))
+            .select("_bar.*", (own + deviation / F.size("_frame")).alias(out_col)))
+
+
+def _hour(second: Column) -> Column:
+    """The number of the hour that an epoch second lies in."""
+    return F.floor(second / 3600)

@@ -196,7 +196,8 @@ def tick_crosses(spark: SparkSession, base: str) -> DataFrame:
     shared_dir(spark)
     # The bars feed two branches of the previous-bar lookup; checkpointing them to
     # the shared folder decodes the topic once instead of once per branch.
-    bars = B.trailing_moving_average(B.sliding_bars(ticks(spark, base))).checkpoint()
+    averages = B.sliding_bars(ticks(spark, base)).select("symbol", "window_start", "avg_price")
+    bars = B.trailing_moving_average(averages).checkpoint()
     bars = bars.withColumn("id", F.col("window_start"))
     prev = S.bars_with_previous(bars, order=("window_start",))
     golden = S.golden_condition()
