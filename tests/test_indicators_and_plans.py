@@ -108,7 +108,8 @@ def test_trailing_averages_shuffle_each_bar_about_once(spark, data_root):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert by_averages - by_bars < 1.2 * found
-    assert "total_volume" not in crosses  # what crosses don't need isn't carried along
+    # What averages and crosses don't need isn't carried along.
+    assert "total_volume" not in crosses and "total_volume" not in _plan(averages)
 
 
 def test_range_read_prunes_and_pushes_filters(spark, data_root):

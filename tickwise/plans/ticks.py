Trailing averages: take only the needed columns from the bars (trailing_ma)

Symptom: trailing_ma shuffled 149 MB for a 58 MB tick topic.
Evidence: High, low, volume and count of every minute and bar went through all three shuffles, though only the average is used. Before each bar was shuffled once, they also went along with all its copies.
Fix: The average gets just symbol, start and average price of the bars, so Spark leaves the rest out from the scan on.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 884 -> 709 s, shuffle 1.75 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 47 -> 46 s, peak JVM execution memory of a task 310 -> 243 MB; at 6 GB of input CPU 4218 -> 3260 s, shuffle 10.24 -> 4.04 GB, spill 1.21 -> 0.86 GB, read 3.06 -> 3.06 GB, longest task 75 -> 68 s, peak JVM execution memory of a task 1040 -> 906 MB; with hot keys, at 1 GB of input CPU 825 -> 619 s, shuffle 1.75 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 46 -> 40 s, peak JVM execution memory of a task 310 -> 243 MB.

@@ -150,7 +150,7 @@ def true_hourly_bars(spark: SparkSession, base: str) -> DataFrame:
 
 def trailing_ma(spark: SparkSession, base: str) -> DataFrame:
     """Tick bars with a real trailing five-minute moving average."""
-    bars = B.trailing_moving_average(B.sliding_bars(ticks(spark, base)))
+    bars = B.trailing_moving_average(B.sliding_bars(ticks(spark, base)).select("symbol", "window_start", "avg_price"))
     return bars.select("symbol", "window_start", "avg_price", "ma_5min")
 
 
