@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from unittest import mock
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tickwise.operators.storage import read_range
 from tickwise.plans.feed import FEED_TO_BARS_SQL
 from tickwise.plans.streams import stream_feed_to_tables, stored_bars
 from tickwise.session import read_table, work_path
+from tickwise.sources import topic
 from tickwise.sources.streams import TICK_MESSAGE_SCHEMA, read_batches
 
 
@@ -22,6 +24,35 @@ def test_row_numbers_follow_the_order(spark):
     got = with_row_numbers(rows, [F.desc("a"), F.col("b")])
     assert got.join(want, ["a", "b"]).where("want = row_number").count() == 5000
     assert with_row_numbers(rows.limit(0), ["b"]).count() == 0
+    # The rows are read once for a result; the sizes of the ranges are known by then.
+    assert got._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+
+
+def test_publishing_reads_the_messages_twice(spark):
+    """Once to find each partition's first number, once to write them with offsets."""
+    rows = spark.range(1000).select(F.col("id").alias("frame_id"), F.lit(0).alias("pos"), F.pmod("id", F.lit(40)).cast("string").cast("binary").alias("key"),
+                                    F.lit(b"{}").alias("value"), F.timestamp_seconds(F.col("id")).alias("timestamp"))
+    root, read = work_path(spark, "topic"), []
+    number = topic.with_row_numbers
+
+    def counted(*args):
+        seen = spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                seen.add(batch.num_rows)
+                yield batch
+        numbered = number(*args)
+        read.append(seen)
+        return numbered.mapInArrow(count, numbered.schema)
+
+    with mock.patch.object(topic, "with_row_numbers", counted):
+        for batch_id in range(2):
+            topic.publish(rows, f"{root}/messages", f"{root}/offsets", batch_id)
+    assert [seen.value for seen in read] == [2000, 2000]
+    ends = read_batches(spark, f"{root}/messages").groupBy("partition").agg(F.min("offset").alias("low"), (F.max("offset") + 1).alias("next_offset"), F.count_distinct("offset").alias("n"))
+    assert ends.where("low != 0 or next_offset != n").count() == 0
+    assert ends.join(spark.read.parquet(f"{root}/offsets/batch_id=1"), ["partition", "next_offset"]).count() == ends.count() > 1
 
 
 def test_frames_that_arrive_later_go_on_where_the_topic_ended(spark, data_root):
